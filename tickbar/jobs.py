@@ -33,7 +33,7 @@ from tickbar.session import run_folder
 from tickbar.sources import entities as E
 from tickbar.sources import landed as L
 from tickbar.sources import lake
-from tickbar.sources.tables import read_table
+from tickbar.sources.tables import read_table, stream_path
 from tickbar.spec import DEFAULT_SPEC
 from tickbar.store import TableStore
 from tickbar.streaming import bars as SB
@@ -122,7 +122,7 @@ def stream_bars(spark: SparkSession, root: str, allowance_minutes: int = 35) ->
     quotes = _t(spark, root, "minute_quotes")
     work = run_folder(spark, "stream-bars")
     q = SB.start_bar_stream(
-        spark, f"{root.rstrip('/')}/minute_quotes.parquet", quotes.schema,
+        spark, stream_path(root, "minute_quotes"), quotes.schema,
         f"{work}/changelog", f"{work}/checkpoint", allowance_minutes,
     )
     q.awaitTermination()

@@ -8,3 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Parquet table ``name`` under ``root`` (``root/name.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path a file stream source can watch for table ``name`` under ``root``.
+
+    A streaming file source watches a folder or a glob; a landed table that is
+    one file is matched by a glob of its own name.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
