@@ -49,6 +49,23 @@ def target_outcomes(
     return oc.where(F.col("asset_type").isNotNull())
 
 
+def stage_rows(outcomes: DataFrame, as_of) -> DataFrame:
+    """Stage rows (one per bar) of the target outcomes of ok assets."""
+    bars = (
+        outcomes.where(F.col("status") == "ok")
+        .select("slot", "asset_type", "asset_code", F.inline_outer("bars"))
+        .where(F.col("k").isNotNull())
+    )
+    return bars.where(F.col("status") == "bar").select(
+        "slot",
+        "asset_type",
+        "asset_code",
+        F.col("label").alias("market_time"),
+        *BAR_COLUMNS,
+        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+    )
+
+
 def collect_bars(
     responses: DataFrame,
     calendar: DataFrame,
@@ -59,15 +76,7 @@ def collect_bars(
 ) -> DataFrame:
     """Up to seven trailing bars for every allowed slot and target asset."""
     outcomes = target_outcomes(chosen_outcomes(gated_responses(responses, calendar, pages, spec), spec), pages, universe)
-    bars = outcomes.where(F.col("status") == "ok").select("slot", "asset_type", "asset_code", F.inline_outer("bars")).where(F.col("k").isNotNull())
-    return bars.where(F.col("status") == "bar").select(
-        "slot",
-        "asset_type",
-        "asset_code",
-        F.col("label").alias("market_time"),
-        *BAR_COLUMNS,
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
-    )
+    return stage_rows(outcomes, as_of)
 
 
 def bar_revisions(stage: DataFrame) -> DataFrame:
@@ -92,17 +101,21 @@ def run_collection(store, responses, calendar, pages, universe, as_of, spec: Mar
                    stage_name: str = "market_ohlcv_stage") -> DataFrame:
     """One collection job: gate, collect, log counts and samples, replace the stage.
 
-    An empty result is refused and the stored stage is kept.  Returns the
-    stored stage as read back.
+    The chosen attempts are analyzed once and kept in the run's scratch
+    folder; counters, error samples and the stage all read that copy.  An
+    empty stage is refused and the stored stage kept.  Returns the stored
+    stage as read back.
     """
     gated = gated_responses(responses, calendar, pages, spec)
-    outcomes = chosen_outcomes(gated, spec)
-    summary = collection_summary(outcomes, gated.select("slot"), spec)
-    totals = summary.agg(*[F.sum(c).alias(c) for c in ("targets", "bars", "fetch_errors", "parse_errors", "missing_slots")]).first()
+    outcomes = store._materialize(chosen_outcomes(gated, spec))
+    summary = collection_summary(outcomes, outcomes.select("slot"), spec)
+    totals = summary.agg(
+        *[F.sum(c).alias(c) for c in ("targets", "bars", "fetch_errors", "parse_errors", "missing_slots")]
+    ).first()
     log.info("collection totals: %s", totals.asDict() if totals else {})
     for row in error_samples(outcomes, spec).where(F.col("rank") == 1).limit(20).collect():
         log.info("sample %s %s: %s", row["slot"], row["kind"], row["text"])
-    stage = collect_bars(responses, calendar, pages, universe, as_of, spec)
+    stage = stage_rows(target_outcomes(outcomes, pages, universe), as_of)
     if not store.replace_or_keep(stage_name, stage):
         log.warning("no bars collected; the stored stage is kept")
     return store.read(stage_name) if store.exists(stage_name) else stage.limit(0)
