@@ -31,6 +31,7 @@ from tickbar.functions.times import (
     parse_compact_time,
 )
 from tickbar.operators.cleaning import resolve_fields
+from tickbar.session import spread_for_cpu
 from tickbar.sources.landed import with_minute_records, with_validation
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 
@@ -75,7 +76,7 @@ def timed_quotes(quotes: DataFrame, spec: MarketSpec = DEFAULT_SPEC) -> DataFram
     filtered here: a filter on the parsed time would be pushed below the parse
     and evaluate it twice, so callers drop them after aggregating instead.
     """
-    t = parse_compact_time(quotes.withColumn("asset_code", strip(F.col("asset_code"))), "cntr_tm")
+    t = parse_compact_time(spread_for_cpu(quotes).withColumn("asset_code", strip(F.col("asset_code"))), "cntr_tm")
     return (
         t.select(
             "quote_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_json_settings(spark: SparkSession) -> None:
@@ -38,3 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder of its own under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tickbar-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one partition per core of the cluster.
+
+    A small landed file can scan as a single split; parsing JSON bodies in it
+    would then run on one core.  When the scan has fewer partitions than the
+    session's default parallelism the rows are spread round-robin first.
+    Large inputs already have enough splits and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickbar.functions import json as J
 from tickbar.functions.text import blank
-from tickbar.session import ensure_json_settings
+from tickbar.session import ensure_json_settings, spread_for_cpu
 
 MINUTE_LIST_KEYS = ("stk_min_pole_chart_qry", "output")
 LISTING_LIST_KEY = "list"
@@ -31,7 +31,7 @@ def with_validation(df: DataFrame, body: str = "body", error: str = "error") ->
     A null or blank body without error counts as the empty object.
     """
     ensure_json_settings(df.sparkSession)
-    parsed = df.withColumn(
+    parsed = spread_for_cpu(df).withColumn(
         "_json",
         F.when(blank(F.col(body)), F.parse_json(F.lit("{}"))).otherwise(J.parse(F.col(body))),
     )
