@@ -48,6 +48,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     session's default parallelism the rows are spread round-robin first.
     Large inputs already have enough splits and are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
