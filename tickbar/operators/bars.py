@@ -25,6 +25,7 @@ from tickbar.functions.times import (
     add_minutes,
     bucket_label,
     compact_time_parts,
+    epoch_ntz,
     compact_time_value,
     floor_minute,
     minute_of_day,
@@ -87,7 +88,11 @@ def timed_quotes(quotes: DataFrame, spec: MarketSpec = DEFAULT_SPEC) -> DataFram
         )
         .where(F.col("asset_code").isNotNull() & (F.col("asset_code") != ""))
         .withColumn("minute", floor_minute(F.col("quote_time")))
-        .withColumn("label", bucket_label(F.col("minute"), spec.bucket_minutes))
+        # Never null: rows without a time get a placeholder label and no
+        # minute, so they add nothing to any bar.  A non-nullable label keeps
+        # joins from inferring a not-null filter that would be pushed below
+        # the aggregation and evaluate the time parse twice.
+        .withColumn("label", F.coalesce(bucket_label(F.col("minute"), spec.bucket_minutes), epoch_ntz()))
     )
 
 

@@ -86,8 +86,13 @@ def merge_counts(merged: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def missing_partitions(staged: DataFrame, target: DataFrame, col: str = "partition_date") -> DataFrame:
-    """Distinct staged partition dates the target lacks, with name and upper bound."""
-    need = staged.select(col).where(F.col(col).isNotNull()).distinct()
+    """Distinct staged partition dates the target lacks, with name and upper bound.
+
+    Staged rows always carry a partition date (it derives from the bar key's
+    market time), so no null filter is applied: it would be pushed below the
+    staging aggregation and re-run its time parse.
+    """
+    need = staged.select(col).distinct()
     have = target.select(col).distinct()
     return need.join(have, col, "left_anti").select(
         col,
