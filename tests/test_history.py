@@ -129,3 +129,39 @@ def test_replay_heals_skipped_runs(spark):
     assert "10:05" not in labels(far)
     final = {r["market_time"].strftime("%H:%M"): r["close_price"] for r in PH.replay(hist, near).collect()}
     assert final["10:05"] == 2.0 and final["09:30"] == 1.0
+
+
+def test_band_signals_against_python(spark):
+    import statistics
+
+    from tickbar.operators.signals import band_signals
+
+    closes = [100.0] * 20 + [100.0, 90.0, 100.0, 100.0, 120.0, 100.0]
+    base = dt.datetime(2024, 1, 2, 9, 0)
+    rows = []
+    for i, c in enumerate(closes):
+        t = base + dt.timedelta(minutes=5 * i)
+        rows.append(("STOCK", "A", t, c, c, c, c, 1, t.date(), t.hour, T0))
+    # A stale copy of the last bar, created earlier, must not count.
+    t = base + dt.timedelta(minutes=5 * (len(closes) - 1))
+    rows.append(("STOCK", "A", t, 1.0, 1.0, 1.0, 1.0, 1, t.date(), t.hour, dt.datetime(2023, 1, 1)))
+    out = sorted(band_signals(spark.createDataFrame(rows, COLS)).collect(), key=lambda r: r["market_time"])
+    assert len(out) == len(closes)
+    prev = None
+    for i, r in enumerate(out):
+        if i < 19:
+            assert r["middle_band"] is None and r["signal"] is None
+            continue
+        win = closes[i - 19:i + 1]
+        mid, sd = statistics.fmean(win), statistics.pstdev(win)
+        lo, hi = mid - 2 * sd, mid + 2 * sd
+        assert abs(r["middle_band"] - mid) < 1e-9 and abs(r["upper_band"] - hi) < 1e-9
+        want = None
+        if prev is not None and closes[i] < lo and closes[i - 1] >= prev[0]:
+            want = "buy"
+        elif prev is not None and closes[i] > hi and closes[i - 1] <= prev[1]:
+            want = "sell"
+        assert r["signal"] == want, i
+        prev = (lo, hi)
+    assert [r["signal"] for r in out].count("buy") == 1
+    assert [r["signal"] for r in out].count("sell") == 1

@@ -25,6 +25,7 @@ from tickbar.operators import keyed as K
 from tickbar.operators import master as M
 from tickbar.operators import quality as Q
 from tickbar.operators import reports as R
+from tickbar.operators import signals as SG
 from tickbar.plans import collection as PC
 from tickbar.plans import dimensions as PD
 from tickbar.plans import history as PH
@@ -317,6 +318,11 @@ def upsert_rows(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- #
 # Quality and lake
 # --------------------------------------------------------------------------- #
+def band_signals(spark: SparkSession, root: str, window: int = 20, width: float = 2.0) -> DataFrame:
+    """Bollinger bands of every asset's bar history and the band-crossing signals."""
+    return SG.band_signals(_t(spark, root, "bar_history"), window, width)
+
+
 def dq_nulls(spark: SparkSession, root: str) -> DataFrame:
     return Q.dq_nulls(_t(spark, root, "bar_history"))
 
