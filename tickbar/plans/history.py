@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbar.operators.bars import BAR_COLUMNS, resample_ohlcv
 from tickbar.operators.cleaning import with_partitions
-from tickbar.operators.keyed import BAR_KEY, HISTORY_COLUMNS, OHLCV, merge_counts, merge_rows, missing_partitions
+from tickbar.operators.keyed import BAR_KEY, HISTORY_COLUMNS, OHLCV, merge_rows, missing_partitions
 from tickbar.operators.master import latest_listing_types
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 from tickbar.store import day_values
@@ -76,25 +76,39 @@ def replay_counts(history: DataFrame, stage: DataFrame, order: list[str] = ["slo
     ).withColumn("affected", F.col("inserted") + 2 * F.col("updated"))
 
 
-def apply_merge(store, name: str, merged: DataFrame, staged: DataFrame) -> dict:
-    """Write a merge result into the stored history, rewriting only changed days.
+def apply_merge(store, name: str, staged: DataFrame, keep_first_created_at: bool = False) -> dict:
+    """Merge ``staged`` into the stored history, rewriting only the days that change.
 
-    Counts are taken from a materialized copy before anything is written.
-    Days with an insert or update (old and new partitions of moved rows) are
-    overwritten; a day left empty by moved rows is dropped.
+    1. The merge's changed rows (inserts and updates) are computed and kept in
+       the run's scratch folder; they are few compared with the history.
+    2. Counts come from that copy, before anything is written.
+    3. Touched days are the new days of changed rows and the stored days of
+       their keys.  Those partitions alone are read again (partition pruning),
+       merged with the staged rows of changed keys, and overwritten; a day left
+       empty by rows that moved is dropped.  Other days are never read twice
+       or rewritten.
     """
     history = store.read(name)
-    merged = store._materialize(merged)
-    counts = merge_counts(merged, staged).first().asDict()
-    new_days = missing_partitions(merged.where(F.col("action") == "insert"), history)
-    created = [r["partition_name"] for r in new_days.collect()]
-    changed = merged.where(F.col("action") != "unchanged")
+    merged = merge_rows(history, staged, keep_first_created_at=keep_first_created_at)
+    changed = store._materialize(merged.where(F.col("action") != "unchanged"))
+    staged_rows = staged.count()
+    counts = {
+        "staged": staged_rows,
+        "inserted": changed.where(F.col("action") == "insert").count(),
+        "updated": changed.where(F.col("action") == "update").count(),
+    }
+    counts["affected"] = counts["inserted"] + 2 * counts["updated"]
+    created = [r["partition_name"] for r in missing_partitions(changed.where(F.col("action") == "insert"), history).collect()]
     changed_keys = changed.select(*BAR_KEY).distinct()
     old_days = history.join(changed_keys, BAR_KEY, "left_semi").select("partition_date")
     touched = day_values(changed.select("partition_date").unionByName(old_days))
     log.info("merge into %s: %s; new day partitions %s; rewriting %d days", name, counts, created, len(touched))
     if touched:
-        rows = merged.where(F.col("partition_date").isin(touched)).select(*HISTORY_COLUMNS)
+        part = history.where(F.col("partition_date").isin(touched))
+        rows = merge_rows(
+            part, staged.join(changed_keys, BAR_KEY, "left_semi"), keep_first_created_at=keep_first_created_at
+        ).select(*HISTORY_COLUMNS)
+        rows = store._materialize(rows)
         store.overwrite_partitions(name, rows)
         kept = set(day_values(rows))
         emptied = [d for d in touched if d not in kept]

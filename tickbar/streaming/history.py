@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from tickbar.plans.collection import collect_bars
 from tickbar.sources.lake import path_exists
 from tickbar.plans.history import apply_merge, latest_staged
-from tickbar.operators.keyed import merge_rows
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 
 log = logging.getLogger(__name__)
@@ -54,8 +53,7 @@ def start_history_stream(
         stage = collect_bars(batch, calendar, pages, universe, as_of, spec)
         staged = store._materialize(latest_staged(stage, ["slot"]))
         if not staged.isEmpty():
-            merged = merge_rows(store.read(history_name), staged)
-            counts = apply_merge(store, history_name, merged, staged)
+            counts = apply_merge(store, history_name, staged)
             log.info("batch %d merged: %s", batch_id, counts)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
