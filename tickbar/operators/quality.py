@@ -72,18 +72,21 @@ def dq_gate(
 ) -> DataFrame:
     """One verdict per history day: passes when nulls, duplicates and range errors are 0
     and, if a threshold is given, the worst gap ratio does not exceed it."""
-    days = history.select("partition_date").distinct()
-    nulls = dq_nulls(history).groupBy("partition_date").agg(F.sum("null_count").alias("nulls"))
+    bad_close = F.coalesce(F.col("close_price") <= 0, F.lit(False))
+    bad_volume = F.coalesce(F.col("volume") < 0, F.lit(False))
+    # Nulls and range errors of a day come from one aggregation over the history.
+    per_day = history.groupBy("partition_date").agg(
+        sum(F.count_if(F.col(c).isNull()) for c in REQUIRED).alias("nulls"),
+        F.count_if(bad_close | bad_volume).alias("range_errors"),
+    )
     dups = (
         dq_duplicates(history)
         .where(F.col("market_time").isNotNull())
         .groupBy(F.to_date("market_time").alias("partition_date"))
         .agg(F.count("*").alias("duplicate_keys"))
     )
-    ranges = dq_ranges(history).select("partition_date", "range_errors")
     gaps = dq_gaps(history, calendar, spec).groupBy("partition_date").agg(F.max("gap_ratio").alias("max_gap_ratio"))
-    j = days.join(nulls, "partition_date", "left").join(dups, "partition_date", "left")
-    j = j.join(ranges, "partition_date", "left").join(gaps, "partition_date", "left")
+    j = per_day.join(dups, "partition_date", "left").join(gaps, "partition_date", "left")
     zero = F.lit(0).cast("long")
     out = j.select(
         "partition_date",
