@@ -125,6 +125,7 @@ def stream_bars(spark: SparkSession, root: str, allowance_minutes: int = 35) ->
     q = SB.start_bar_stream(
         spark, stream_path(root, "minute_quotes"), quotes.schema,
         f"{work}/changelog", f"{work}/checkpoint", allowance_minutes,
+        spread_partitions=spark.sparkContext.defaultParallelism,
     )
     q.awaitTermination()
     return SB.final_bars(spark, f"{work}/changelog")

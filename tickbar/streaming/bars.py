@@ -30,18 +30,24 @@ from tickbar.spec import DEFAULT_SPEC, MarketSpec
 KEY = ["asset_code", "market_time"]
 
 
-def bar_updates(quotes: DataFrame, allowance_minutes: int = 35, spec: MarketSpec = DEFAULT_SPEC) -> DataFrame:
+def bar_updates(
+    quotes: DataFrame, allowance_minutes: int = 35, spec: MarketSpec = DEFAULT_SPEC, drop_copies: bool = True
+) -> DataFrame:
     """Streaming aggregation of a quote stream into bar updates (update output mode).
 
     Each row is a bar's current version with ``rejected`` marking a bar whose
-    inputs are incomplete; a later version can replace either.
+    inputs are incomplete; a later version can replace either.  With
+    ``drop_copies`` redelivered quotes are dropped by id within the watermark
+    before aggregating; without it they are still harmless, because the
+    per-minute rule is a maximum over equal values.
     """
     width = spec.bucket_minutes
     tq = timed_quotes(quotes, spec).where(F.col("quote_time").isNotNull())
     # Wall-clock time read as if it were UTC: monotone, zone-free event time.
     event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("quote_time")))
     tq = tq.withColumn("_event", event).withWatermark("_event", f"{allowance_minutes} minutes")
-    tq = tq.dropDuplicatesWithinWatermark(["quote_id"])
+    if drop_copies:
+        tq = tq.dropDuplicatesWithinWatermark(["quote_id"])
     offset = F.pmod(minute_of_day(F.col("label")) - minute_of_day(F.col("minute")), F.lit(1440))
     snap = F.struct(
         F.second("quote_time").alias("sec"),
@@ -71,18 +77,24 @@ def start_bar_stream(
     checkpoint: str,
     allowance_minutes: int = 35,
     files_per_trigger: int | None = None,
+    spread_partitions: int | None = None,
     spec: MarketSpec = DEFAULT_SPEC,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Run the bar stream from Parquet files under ``source`` until caught up.
 
     Every micro-batch's updates land in ``changelog/batch=<id>``; a batch
     replayed after a restart overwrites its own folder, so replays never
-    double count.
+    double count.  ``spread_partitions`` spreads each micro-batch round-robin
+    before parsing, for sources that land few large files.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    updates = bar_updates(reader.parquet(source), allowance_minutes, spec)
+    quotes = reader.parquet(source)
+    if spread_partitions:
+        quotes = quotes.repartition(spread_partitions)
+    updates = bar_updates(quotes, allowance_minutes, spec, drop_copies)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changelog}/batch={batch_id}")

@@ -36,9 +36,14 @@ def start_history_stream(
     as_of,
     checkpoint: str,
     files_per_trigger: int | None = None,
+    spread_partitions: int | None = None,
     spec: MarketSpec = DEFAULT_SPEC,
 ) -> StreamingQuery:
-    """Stream landed responses under ``source`` into the stored history until caught up."""
+    """Stream landed responses under ``source`` into the stored history until caught up.
+
+    ``spread_partitions`` spreads each micro-batch round-robin before parsing,
+    for sources that land few large files.
+    """
     applied_path = f"{store.root}/_applied_batches/{history_name}"
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -46,6 +51,8 @@ def start_history_stream(
     responses = reader.parquet(source)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if spread_partitions:
+            batch = batch.repartition(spread_partitions)
         marker = f"{applied_path}/batch={batch_id}"
         if path_exists(spark, marker):
             log.info("batch %d already applied; skipped", batch_id)
