@@ -46,7 +46,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     A small landed file can scan as a single split; parsing JSON bodies in it
     would then run on one core.  When the scan has fewer partitions than the
     session's default parallelism the rows are spread round-robin first.
-    Large inputs already have enough splits and are left as they are.
+    Large inputs already have enough splits and are left as they are.  Call it
+    on a plain scan: counting the partitions of a plan with shuffles would run
+    those shuffles early.
     """
     if df.isStreaming:
         return df

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbar.session import spread_for_cpu
+
+
+# Landed tables whose rows carry heavy per-row work (JSON bodies, quote strings).
+CPU_HEAVY = frozenset({"minute_responses", "minute_quotes", "listing_pages", "entity_documents"})
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Parquet table ``name`` under ``root`` (``root/name.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Parquet table ``name`` under ``root`` (``root/name.parquet``).
+
+    Tables with heavy per-row work are spread over all cores when their scan
+    has fewer splits than the cluster has cores (see ``spread_for_cpu``).
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_for_cpu(df) if name in CPU_HEAVY else df
 
 
 def stream_path(root: str, name: str) -> str:
