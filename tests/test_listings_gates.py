@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from tickbar.operators import gates as G
 from tickbar.operators import master as M
 from tickbar.operators.cleaning import select_targets

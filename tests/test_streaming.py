@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tickbar.operators.bars import resample_ohlcv
 from tickbar.streaming.bars import final_bars, start_bar_stream
 

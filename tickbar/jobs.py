@@ -14,9 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickbar.functions.text import strip
 from tickbar.operators import bars as B
 from tickbar.operators import cleaning as C
 from tickbar.operators import gates as G
@@ -35,7 +33,6 @@ from tickbar.sources import entities as E
 from tickbar.sources import landed as L
 from tickbar.sources import lake
 from tickbar.sources.tables import read_table, stream_path
-from tickbar.spec import DEFAULT_SPEC
 from tickbar.store import TableStore
 from tickbar.streaming import bars as SB
 
