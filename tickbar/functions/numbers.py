@@ -26,6 +26,18 @@ def clean_number(col: Column) -> Column:
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
+def parsed_number_text(text: Column) -> Column:
+    """Value of already comma-free, trimmed number text; may be infinite (see ``finite``)."""
+    exponent = text.contains("e") | text.contains("E")
+    unsigned = F.when(exponent, text).otherwise(F.ltrim(text, F.lit("+-")))
+    return F.when(text.rlike(_DECIMAL), unsigned.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when finite, else null."""
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
+
+
 def clean_columns(df, columns: dict[str, str]):
     """Add cleaned number columns ``{out: source}`` to a DataFrame, in stages.
 

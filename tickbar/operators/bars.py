@@ -31,7 +31,8 @@ from tickbar.functions.times import (
     minute_of_day,
     parse_compact_time,
 )
-from tickbar.operators.cleaning import resolve_fields
+from tickbar.functions.numbers import finite, parsed_number_text
+from tickbar.operators.cleaning import FIELD_ALIASES
 from tickbar.sources.landed import with_minute_records, with_validation
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 
@@ -181,29 +182,33 @@ def analyze_responses(responses: DataFrame, spec: MarketSpec = DEFAULT_SPEC) ->
     """
     recs = with_minute_records(with_validation(responses))
 
+    keys = sorted({k for aliases in FIELD_ALIASES.values() for k in aliases})
+
     def texted(r: Column) -> Column:
         return F.struct(
             r["pos"].alias("pos"),
-            r["record"].alias("record"),
             strip(F.coalesce(r["record"].getItem("cntr_tm"), F.lit(""))).alias("text"),
+            *[strip(F.replace(r["record"].getItem(k), F.lit(","), F.lit(""))).alias(f"t_{k}") for k in keys],
         )
 
     def parted(r: Column) -> Column:
         return F.struct(
             r["pos"].alias("pos"),
-            r["record"].alias("record"),
             compact_time_parts(r["text"]).alias("parts"),
+            *[parsed_number_text(r[f"t_{k}"]).alias(f"v_{k}") for k in keys],
         )
 
     def timed(r: Column) -> Column:
         t = compact_time_value(r["parts"])
-        f = resolve_fields(r["record"])
+        fields = {
+            name: F.coalesce(*[finite(r[f"v_{k}"]) for k in aliases]) for name, aliases in FIELD_ALIASES.items()
+        }
         return F.struct(
             r["pos"].alias("pos"),
             t["timed"].alias("timed"),
             t["bad"].alias("bad"),
             t["time"].alias("time"),
-            *[c.alias(n) for n, c in f.items()],
+            *[c.alias(n) for n, c in fields.items()],
         )
 
     staged = F.transform(F.transform("records", texted), parted)

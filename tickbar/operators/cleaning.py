@@ -18,6 +18,14 @@ LOW_KEYS = ("low", "low_pric", "lw_prc", "stck_lwpr", "cur_prc")
 CLOSE_KEYS = ("close", "close_pric", "cls_prc", "cur_prc", "stck_clpr")
 VOLUME_KEYS = ("volume", "trde_qty", "acml_vol", "cntr_qty", "acc_trde_qty")
 
+FIELD_ALIASES = {
+    "open": OPEN_KEYS,
+    "high": HIGH_KEYS,
+    "low": LOW_KEYS,
+    "close": CLOSE_KEYS,
+    "volume": VOLUME_KEYS,
+}
+
 QUOTE_FIELDS = {
     "open": "open_pric",
     "high": "high_pric",
