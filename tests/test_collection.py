@@ -67,3 +67,19 @@ def test_master_schedule_takes_the_listing_of_its_window(spark):
     assert reasons[3] == (False, "asset_master_already_updated_today")
     got = sorted((r["run_id"], r["asset_code"], r["is_target"], r["updated_at"]) for r in snaps.collect())
     assert got == [(1, "A", 0, dt.datetime(2024, 1, 2, 8, 10)), (1, "B", 1, dt.datetime(2024, 1, 2, 8, 10))]
+
+
+def test_run_times_do_not_shift_with_session_zone(spark):
+    from tickbar.operators.keyed import list_rows
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        test_targets_gates_and_types(spark)
+        t = dt.datetime(2024, 3, 10, 2, 30)  # inside New York's spring-forward gap
+        schema = "asset_type string, asset_code string, market_time timestamp_ntz, created_at timestamp_ntz"
+        df = spark.createDataFrame([("STOCK", "A", t, None), ("STOCK", "A", t - dt.timedelta(minutes=5), None)], schema)
+        got = [r["market_time"] for r in list_rows(df, "A", t).collect()]
+        assert got == [t]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -14,6 +14,16 @@ def epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
+def wall_literal(value) -> Column:
+    """A wall-clock ``datetime`` (or ISO text) as a TIMESTAMP_NTZ literal.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def instant_to_wall(col: Column, time_zone: str) -> Column:
     """An instant (TIMESTAMP) as wall-clock time in ``time_zone``."""
     utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch_ntz())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tickbar.functions.times import wall_literal
 
 BAR_KEY = ["asset_type", "asset_code", "market_time"]
 OHLCV = ["open_price", "high_price", "low_price", "close_price", "volume"]
@@ -132,7 +133,7 @@ def list_rows(
     The parameters are bound as literal values, never spliced into query text.
     """
     return (
-        target.where((F.col("asset_code") == F.lit(code)) & (F.col("market_time") >= F.lit(since)))
+        target.where((F.col("asset_code") == F.lit(code)) & (F.col("market_time") >= wall_literal(since)))
         .orderBy(F.col("market_time").desc(), F.col("created_at").desc_nulls_last())
         .limit(limit)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickbar.functions.text import strip
 from tickbar.operators.cleaning import asset_type, clean_universe
 from tickbar.sources.landed import with_listing_records
+from tickbar.functions.times import wall_literal
 
 MASTER_COLUMNS = ["asset_type", "asset_code", "asset_name", "is_tradable", "is_target", "created_at", "updated_at"]
 
@@ -86,7 +87,7 @@ def master_snapshot(pages: DataFrame, universe: DataFrame, as_of) -> DataFrame:
     latest = latest_pages(analyze_listing_pages(pages), [])
     rows = latest.select("page_id", F.inline_outer("prepared")).where(F.col("pos").isNotNull())
     flagged = flag_records(rows, universe)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = wall_literal(as_of)
     return flagged.select(
         "asset_type",
         "asset_code",

@@ -21,6 +21,7 @@ from tickbar.operators.gates import allowed_collection_slots
 from tickbar.operators.master import listing_records, refreshes
 from tickbar.operators.reports import collection_summary, error_samples
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
+from tickbar.functions.times import wall_literal
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def stage_rows(outcomes: DataFrame, as_of) -> DataFrame:
         "asset_code",
         F.col("label").alias("market_time"),
         *BAR_COLUMNS,
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+        wall_literal(as_of).alias("created_at"),
     )
 
 

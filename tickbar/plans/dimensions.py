@@ -22,6 +22,7 @@ from tickbar.operators.master import (
 )
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 from tickbar.store import EmptySnapshotError
+from tickbar.functions.times import wall_literal
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +123,7 @@ def replace_calendar(
     name: str = "market_calendar",
 ) -> DataFrame:
     """Replace the stored calendar with a fresh snapshot; an empty one keeps the old rows."""
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = wall_literal(as_of)
     snapshot = build_calendar(spark, sessions, today, spec).withColumn("created_at", stamp).withColumn("updated_at", stamp)
     if not store.replace_or_keep(name, snapshot):
         log.warning("calendar snapshot empty; stored calendar kept")

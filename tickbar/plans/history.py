@@ -13,6 +13,7 @@ from tickbar.operators.keyed import BAR_KEY, HISTORY_COLUMNS, OHLCV, merge_rows,
 from tickbar.operators.master import latest_listing_types
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 from tickbar.store import day_values
+from tickbar.functions.times import wall_literal
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def staged_quote_bars(quotes: DataFrame, pages: DataFrame, as_of, spec: MarketSp
     staged = bars.join(types, "asset_code", "left").withColumn(
         "asset_type", F.coalesce(F.col("asset_type"), F.lit("STOCK"))
     )
-    staged = staged.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz"))
+    staged = staged.withColumn("created_at", wall_literal(as_of))
     return with_partitions(staged).select(*HISTORY_COLUMNS)
 
 

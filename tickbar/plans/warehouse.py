@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickbar.operators.quality import dq_gate
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 from tickbar.store import day_values
+from tickbar.functions.times import wall_literal
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def export_bronze(
 
 def purge_plan(history: DataFrame, manifest: DataFrame, as_of: dt.datetime, hours: int) -> DataFrame:
     """Per history day, whether it may be dropped: past retention and exported completely."""
-    cutoff = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    cutoff = wall_literal(as_of - dt.timedelta(hours=hours))
     counts = history.groupBy("partition_date").agg(F.count("*").alias("_rows"))
     j = counts.join(manifest, "partition_date", "left")
     upper = F.date_add(F.col("partition_date"), 1).cast("timestamp_ntz")
