@@ -95,10 +95,9 @@ def normalize_listings(records: DataFrame) -> DataFrame:
     """Code and name of each listing record; records with either blank skipped."""
     code = strip(_pick(F.col("record"), "code", "stk_cd"))
     name = strip(_pick(F.col("record"), "name", "stk_nm"))
-    return (
-        records.select("page_id", "pos", *[c for c in records.columns if c in ("fetched_at",)],
-                       code.alias("asset_code"), name.alias("asset_name"), "record")
-        .where((F.col("asset_code") != "") & (F.col("asset_name") != ""))
+    keep = [c for c in ("page_id", "fetched_at", "pos", "record") if c in records.columns]
+    return records.select(*keep, code.alias("asset_code"), name.alias("asset_name")).where(
+        (F.col("asset_code") != "") & (F.col("asset_name") != "")
     )
 
 

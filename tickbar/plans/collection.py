@@ -108,7 +108,7 @@ def run_collection(store, responses, calendar, pages, universe, as_of, spec: Mar
     stage as read back.
     """
     gated = gated_responses(responses, calendar, pages, spec)
-    outcomes = store._materialize(chosen_outcomes(gated, spec))
+    outcomes = store.materialize(chosen_outcomes(gated, spec))
     summary = collection_summary(outcomes, outcomes.select("slot"), spec)
     totals = summary.agg(
         *[F.sum(c).alias(c) for c in ("targets", "bars", "fetch_errors", "parse_errors", "missing_slots")]

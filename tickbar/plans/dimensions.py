@@ -88,7 +88,7 @@ def run_asset_master_schedule(
     decisions, snapshots = schedule_master_snapshots(runs, calendar, pages, universe, spec)
     for row in decisions.groupBy("reason").count().collect():
         log.info("asset master gate %s: %d runs", row["reason"], row["count"])
-    kept = store._materialize(snapshots)
+    kept = store.materialize(snapshots)
     last = kept.agg(F.max_by("run_id", F.struct("updated_at", "run_id")).alias("run_id"))
     final = kept.join(last, "run_id", "left_semi").select(
         "asset_type", "asset_code", "asset_name", F.lit(1).alias("is_tradable"), "is_target",

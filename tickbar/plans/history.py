@@ -91,7 +91,7 @@ def apply_merge(store, name: str, staged: DataFrame, keep_first_created_at: bool
     """
     history = store.read(name)
     merged = merge_rows(history, staged, keep_first_created_at=keep_first_created_at)
-    changed = store._materialize(merged.where(F.col("action") != "unchanged"))
+    changed = store.materialize(merged.where(F.col("action") != "unchanged"))
     staged_rows = staged.count()
     counts = {
         "staged": staged_rows,
@@ -109,7 +109,7 @@ def apply_merge(store, name: str, staged: DataFrame, keep_first_created_at: bool
         rows = merge_rows(
             part, staged.join(changed_keys, BAR_KEY, "left_semi"), keep_first_created_at=keep_first_created_at
         ).select(*HISTORY_COLUMNS)
-        rows = store._materialize(rows)
+        rows = store.materialize(rows)
         store.overwrite_partitions(name, rows)
         kept = set(day_values(rows))
         emptied = [d for d in touched if d not in kept]

@@ -57,7 +57,7 @@ def purge_plan(history: DataFrame, manifest: DataFrame, as_of: dt.datetime, hour
 
 def purge_history(store, name: str, manifest: DataFrame, as_of: dt.datetime, hours: int = 48) -> DataFrame:
     """Drop history days older than the retention whose export was confirmed complete."""
-    plan = store._materialize(purge_plan(store.read(name), manifest, as_of, hours))
+    plan = store.materialize(purge_plan(store.read(name), manifest, as_of, hours))
     days = day_values(plan.where("dropped"))
     log.info("purging %d history days from %s", len(days), name)
     store.drop_partitions(name, days)
@@ -70,8 +70,8 @@ def archive_history(
 ) -> DataFrame:
     """Quality gate, export of passing days, then purge of exported days past retention."""
     history = store.read(name)
-    verdicts = store._materialize(dq_gate(history, calendar, max_gap_ratio, spec))
-    manifest = store._materialize(export_bronze(spark, history, verdicts, lake_path))
+    verdicts = store.materialize(dq_gate(history, calendar, max_gap_ratio, spec))
+    manifest = store.materialize(export_bronze(spark, history, verdicts, lake_path))
     plan = purge_history(store, name, manifest, as_of, spec.retention_hours)
     return (
         verdicts.select("partition_date", "passed")

@@ -46,7 +46,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
+    def materialize(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a fresh scratch folder of this run and read it back."""
         path = f"{self._scratch}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
@@ -55,7 +55,7 @@ class TableStore:
     # -- whole-table snapshots ------------------------------------------ #
     def replace(self, name: str, snapshot: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Make the table exactly ``snapshot``; refuse an empty one and keep the old rows."""
-        staged = self._materialize(snapshot)
+        staged = self.materialize(snapshot)
         if staged.isEmpty():
             log.warning("refusing an empty snapshot for %s; the stored rows stay", name)
             raise EmptySnapshotError(name)
@@ -88,7 +88,7 @@ class TableStore:
         Missing partitions are created by the write itself.  The rows are first
         materialized, so they may be computed from the table being rewritten.
         """
-        staged = self._materialize(rows.select(*self.read(name).columns))
+        staged = self.materialize(rows.select(*self.read(name).columns))
         conf = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(conf)
         self.spark.conf.set(conf, "dynamic")

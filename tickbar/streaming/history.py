@@ -57,7 +57,7 @@ def start_history_stream(
             log.info("batch %d already applied; skipped", batch_id)
             return
         stage = collect_bars(batch, calendar, pages, universe, as_of, spec)
-        staged = store._materialize(latest_staged(stage, ["slot"]))
+        staged = store.materialize(latest_staged(stage, ["slot"]))
         if not staged.isEmpty():
             counts = apply_merge(store, history_name, staged)
             log.info("batch %d merged: %s", batch_id, counts)
