@@ -49,3 +49,16 @@ def test_empty_master_snapshot_keeps_stored_master(spark, tmp_path):
         refresh_asset_master(store, failed, universe, dt.datetime(2024, 1, 3, 8, 11))
     kept = store.read("asset_master").collect()
     assert [(r["asset_code"], r["updated_at"]) for r in kept] == [("A", dt.datetime(2024, 1, 2, 8, 11))]
+
+
+def test_store_tables_outlive_the_store_object(spark, tmp_path):
+    root = str(tmp_path / "shared")
+    first = TableStore(spark, root)
+    rows = spark.createDataFrame([(dt.date(2024, 1, 2), 1), (dt.date(2024, 1, 3), 2)], "partition_date date, v int")
+    first.create_partitioned("t", rows)
+    second = TableStore(spark, root)
+    assert second.exists("t") and second.read("t").count() == 2
+    spark.sql(f"DROP TABLE {second.table('t')}")
+    third = TableStore(spark, root)
+    assert sorted(r["v"] for r in third.read("t").collect()) == [1, 2]
+    assert sorted(r["partition_date"].day for r in third.partitions("t").collect()) == [2, 3]

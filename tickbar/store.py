@@ -9,6 +9,7 @@ from the scratch copy.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import uuid
@@ -16,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbar.session import run_folder
+from tickbar.sources.lake import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = "tickbar"):
         self.spark = spark
         self.root = (root or run_folder(spark, "store")).rstrip("/")
-        self.prefix = re.sub(r"[^0-9a-zA-Z_]", "_", f"{prefix}_{uuid.uuid4().hex[:8]}")
+        # Catalog names follow the root, so every store over the same folder
+        # sees the same tables.
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
+        self.prefix = re.sub(r"[^0-9a-zA-Z_]", "_", f"{prefix}_{digest}")
         self._scratch = f"{self.root}/_scratch"
 
     # -- names ------------------------------------------------------------ #
@@ -41,11 +46,29 @@ class TableStore:
         return f"{self.prefix}_{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.table(name))
+        return self._attach(name)
 
     def read(self, name: str) -> DataFrame:
+        self._attach(name)
         return self.spark.table(self.table(name))
 
+    def _attach(self, name: str) -> bool:
+        """Register a table folder written by an earlier session, if the catalog lacks it.
+
+        Partitions are recovered from the folder layout.  Partitions dropped
+        by retention are recorded only in the catalog, so a store that purges
+        should use a persistent catalog (a metastore) across sessions.
+        """
+        table = self.table(name)
+        if self.spark.catalog.tableExists(table):
+            return True
+        if not path_exists(self.spark, self.path(name)):
+            return False
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(name)}'")
+        if self.spark.sql(f"DESCRIBE TABLE {table}").where("col_name = '# Partition Information'").count():
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
+        return True
+
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a fresh scratch folder of this run and read it back."""
         path = f"{self._scratch}/{uuid.uuid4().hex}"
