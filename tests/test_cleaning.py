@@ -11,6 +11,7 @@ from tickbar.operators.cleaning import assign_entity_ids
 from tickbar.operators.grid import assign_slots
 
 
+# Values below are made up for the tests, including junk that must not parse.
 def test_clean_number_cases(spark):
     cases = {
         "+70100": 70100.0, "-70,100": 70100.0, " -1.5 ": 1.5, "-.5": 0.5, "-5.": 5.0, "0": 0.0,

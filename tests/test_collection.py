@@ -7,6 +7,7 @@ from tickbar.operators.grid import with_slot
 from tickbar.plans.collection import collect_bars
 from tickbar.plans.dimensions import schedule_master_snapshots
 
+# Responses, listings and runs below are made up for the tests.
 RESP = "response_id bigint, asset_code string, slot timestamp_ntz, attempt int, requested_at timestamp_ntz, body string, error string"
 PAGES = "page_id bigint, fetched_at timestamp_ntz, page int, body string, error string"
 RUN_TIME = dt.datetime(2026, 3, 16)

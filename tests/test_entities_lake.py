@@ -6,6 +6,7 @@ from tickbar.sources.entities import json_columns, load_entities
 from tickbar.sources.lake import export_objects, object_key
 
 
+# Documents below are made up for the tests; some are deliberately broken JSON.
 def test_load_entities(spark):
     docs = [
         (1, "asset", '{"id": "x", "source": "s", "name": " N ", "ticker": "t", "type": "stock", "_note": 1, "extra": 2, "listed_datetime": ""}'),

@@ -10,6 +10,7 @@ from tickbar.plans import history as PH
 from tickbar.plans import warehouse as PW
 from tickbar.store import TableStore
 
+# Bars below are made up for the tests, including deliberately bad values.
 COLS = ("asset_type string, asset_code string, market_time timestamp_ntz, open_price double, high_price double, "
         "low_price double, close_price double, volume bigint, partition_date date, partition_hour int, created_at timestamp_ntz")
 T0 = dt.datetime(2024, 1, 1)

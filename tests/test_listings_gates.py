@@ -7,6 +7,7 @@ from tickbar.operators import gates as G
 from tickbar.operators import master as M
 from tickbar.operators.cleaning import select_targets
 
+# Listing pages, codes and refresh times below are made up for the tests.
 PAGES = "page_id bigint, fetched_at timestamp_ntz, page int, body string, error string"
 
 

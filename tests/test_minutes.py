@@ -9,6 +9,8 @@ from tickbar.operators import bars as B
 from tickbar.operators.reports import collection_summary, error_samples
 from tickbar.sources.landed import explode_minutes, validate_responses
 
+# All responses below are made up for the tests, including deliberately broken
+# bodies (truncated JSON, impossible dates, non-object elements).
 SLOT = dt.datetime(2024, 1, 2, 9, 10)
 SCHEMA = "response_id bigint, asset_code string, slot timestamp_ntz, attempt int, requested_at timestamp_ntz, body string, error string"
 

@@ -8,6 +8,7 @@ import pytest
 from tickbar.plans.dimensions import refresh_asset_master, replace_calendar
 from tickbar.store import EmptySnapshotError, TableStore
 
+# Pages and sessions below are made up for the tests.
 PAGES = "page_id bigint, fetched_at timestamp_ntz, page int, body string, error string"
 
 

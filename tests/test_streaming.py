@@ -5,6 +5,7 @@ import datetime as dt
 from tickbar.operators.bars import resample_ohlcv
 from tickbar.streaming.bars import final_bars, start_bar_stream
 
+# The quote feed below is made up for the test.
 SCHEMA = ("quote_id bigint, asset_code string, cntr_tm string, open_pric string, high_pric string, low_pric string, "
           "cur_prc string, trde_qty string, received_at timestamp_ntz")
 
