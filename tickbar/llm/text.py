@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII letters, and all bytes of other characters.
+LETTERS = np.zeros(256, bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -69,10 +72,10 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
 class Words:
     """Hashes and places of the words of several texts that lie end to end."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = True):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = True, spaces: np.ndarray = _SPACES):
         size = 1 << max(21, int(len(data)).bit_length())
         powers, inverses = _powers(size)
-        space = _SPACES[data]
+        space = spaces[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         before = np.ones(len(data) + 1, bool)
@@ -83,10 +86,18 @@ class Words:
         self.ends = np.flatnonzero(~space & (after[1:] | edge[1:])) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_LOWER_BYTES if lower else _BYTES)[data] * powers[: len(data)], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
+        self._sums, self._inverses = sums, inverses
+        self.hashes = self._hash(self.ends)
         #: Word number at which each text begins, and the end of the last one.
         self.bounds = np.searchsorted(self.starts, offsets)
 
+    def _hash(self, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[self.starts]) * self._inverses[self.starts])
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of the words (or of shorter words)."""
+        return self._hash(np.minimum(self.starts + size, self.ends))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
