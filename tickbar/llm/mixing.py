@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickbar.llm.tables import saved
+from tickbar.llm.tables import read_table, saved
 
 #: Words of one block.
 BLOCK_WORDS = 16
@@ -147,3 +147,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     plan = plan.where("copies > 0")
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return docs.join(plan, "doc_id").select(*[docs[c] for c in docs.columns], repeated.alias("again")).drop("again")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """``mix_sources`` of the landed documents."""
+    return mix_sources(read_table(spark, folder, "documents"))

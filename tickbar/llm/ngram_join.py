@@ -24,11 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbar.llm.components import connected_components
-from tickbar.llm.tables import saved
+from tickbar.llm.tables import read_table, saved
 from tickbar.llm.text import Words, mix, slices
 
 #: Entries of the broadcast table of frequent shingles, at most (8 bytes each).
@@ -287,3 +287,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 5) -> DataFrame:
     """
     copies = similarity_components(docs, width).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``similarity_components`` of the landed documents."""
+    return similarity_components(read_table(spark, folder, "documents"))

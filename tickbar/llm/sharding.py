@@ -11,11 +11,11 @@ buckets, so no task ever holds a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickbar.llm.tables import saved
+from tickbar.llm.tables import read_table, saved
 
 #: Rows whose places one task counts, about.
 BUCKET_ROWS = 50_000
@@ -78,3 +78,23 @@ def shard_documents(docs: DataFrame, shards: int = 24, seed: int = 11) -> DataFr
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
         (F.col("position") - first).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "source",
     )
+
+
+def sharded_documents(docs: DataFrame, shards: int = 24, seed: int = 11) -> DataFrame:
+    """``docs`` with the ``shard`` and ``slot`` of each row; see ``shard_documents``.
+
+    Columns of these names in ``docs`` are replaced.
+    """
+    docs = docs.drop("shard", "slot")
+    number = F.row_number().over(Window.partitionBy("doc_id", "text_crc32").orderBy("size"))
+    places = shard_documents(docs, shards, seed).withColumn("copy", number)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    copies = Window.partitionBy("doc_id", F.crc32(text)).orderBy(F.octet_length(text))
+    rows = docs.withColumn("_copy", F.row_number().over(copies)).withColumn("_crc32", F.crc32(text))
+    same = F.expr("d.doc_id <=> p.doc_id and d._crc32 = p.text_crc32 and d._copy = p.copy")
+    return rows.alias("d").join(places.alias("p"), same).select(*[f"d.{c}" for c in docs.columns], "shard", "slot")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """``shard_documents`` of the landed documents."""
+    return shard_documents(read_table(spark, folder, "documents"))
