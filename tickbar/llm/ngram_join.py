@@ -182,7 +182,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are similar by their whole shingle sets."""
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    sets = saved(
+        docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles binary"), "shingle-sets"
+    )
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
@@ -236,15 +243,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
         .select(F.least("node", "h.node").alias("a"), F.greatest("node", "h.node").alias("b")).distinct(),
         "first-pairs",
     )
-    wanted = saved(entry.select("node").distinct(), "candidates")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    sets = saved(
-        docs.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-        .mapInArrow(_sets(width), "node long, shingles binary"),
-        "shingle-sets",
-    )
-    links = saved(_verified(first, sets), "first-links")
+    links = saved(_verified(first, docs, width), "first-links")
     known = connected_components(links)
 
     # Then those that are not in the entry's main group with all others of the entry.
@@ -256,14 +255,15 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low < high").select("entry", F.col("h.component").alias("main"))
     open_entries = placed.join(main, "entry")
-    second = (
+    second = saved(
         open_entries.where("component <> main").alias("x")
         .join(open_entries.alias("y"), "entry")
         .where("x.component <> y.component").where(_can_overlap("x", "y"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(first, ["a", "b"], "left_anti"),
+        "second-pairs",
     )
-    links = saved(links.union(_verified(second, sets)), "links-of-texts")
+    links = saved(links.union(_verified(second, docs, width)), "links-of-texts")
     groups = connected_components(links)
     degree = (
         links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))

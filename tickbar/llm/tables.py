@@ -16,8 +16,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read again.
 
     It cuts the lineage, so a lost executor costs a reread of files that all
-    executors can reach, not a recomputation.
+    executors can reach, not a recomputation.  Spark deletes the shuffle files
+    of a finished job when the JVM has collected the job's plan, so it is asked
+    to collect here; else the files of all steps would add up.
     """
     path = run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
