@@ -87,29 +87,33 @@ def frequent_shingles(docs: DataFrame, width: int = 5) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
-def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """The index entries of one sorted set, and how many of them are single rare shingles.
+def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of one sorted set, and what stands before each of them.
 
     At most ``n // 5`` shingles of a set of n can be absent from a similar set.
     So n // 5 + 1 rare shingles do, and a class of c frequent ones, indexed as
-    pairs, stands for c - 1 of them.
+    pairs, stands for c - 1 of them.  If an entry is the first that two sets
+    share, as many shingles as the second array says are absent from the other.
     """
     n = len(shingles)
     need = n // 5 + 1
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
     rare = shingles[~often][:need]
-    entries = [rare]
+    entries, places = [rare], [np.arange(len(rare))]
     if len(rare) < need:
         rest = shingles[often]
         if n < SMALL_SET:
             entries.append(rest[: need - len(rare)])
+            places.append(np.arange(len(rare), need))
         # A partner has up to 1.25 times the size: both then use the classes of the larger one's octave.
         for octave in sorted({n.bit_length() - 1, (n * 5 // 4).bit_length() - 1}) if n >= SMALL_SET else ():
             kind = rest >> np.uint64(65 - octave)
             begins = np.flatnonzero(np.concatenate(([True], kind[1:] != kind[:-1])))
-            credit = np.cumsum(np.diff(np.append(begins, len(rest))) - 1)
+            sizes = np.diff(np.append(begins, len(rest)))
+            credit = np.cumsum(sizes - 1)
             used = int(np.searchsorted(credit, need - len(rare))) + 1
+            before = np.repeat(len(rare) + credit - sizes + 1, sizes)
             end = begins[used] if used < len(begins) else len(rest)
             kind, part = kind[:end], rest[:end]
             for gap in range(1, end):
@@ -117,7 +121,8 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
                 if not same.any():
                     break
                 entries.append(mix(part[:-gap][same] * np.uint64(31) + part[gap:][same] + np.uint64(octave)))
-    return np.concatenate(entries), len(rare)
+                places.append(before[gap:end][same])
+    return np.concatenate(entries), np.concatenate(places)
 
 
 def _indexed(width: int, frequent):
@@ -129,14 +134,14 @@ def _indexed(width: int, frequent):
             ids = batch.column(0)
             for first, data, offsets in slices(batch.column(1)):
                 hashes, bounds = Words(data, offsets).shingles(width)
-                sizes, keys, rares, entries = [], [], [], []
+                sizes, keys, entries, places = [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     own = np.unique(hashes[a:b])
-                    found, rare = index_entries(own, often) if len(own) else (own, 0)
+                    found, before = index_entries(own, often) if len(own) else (own, own)
                     sizes.append(len(own))
                     keys.append((int(own.sum()), int(mix(own).sum())))
-                    rares.append(rare)
                     entries.append(found)
+                    places.append(before.astype(np.int32))
                 ends = np.concatenate(([0], np.cumsum([len(e) for e in entries]))).astype(np.int32)
                 key = np.array(keys, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -145,10 +150,10 @@ def _indexed(width: int, frequent):
                         pa.array(np.array(sizes, np.int64)),
                         pa.array(key[:, 0]),
                         pa.array(key[:, 1]),
-                        pa.array(np.array(rares, np.int32)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(entries).view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places))),
                     ],
-                    ["doc_id", "n", "key1", "key2", "rare", "entries"],
+                    ["doc_id", "n", "key1", "key2", "entries", "places"],
                 )
 
     return run
@@ -221,17 +226,21 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, width))
     rows = saved(
         docs.mapInArrow(
-            _indexed(width, frequent), "doc_id long, n long, key1 long, key2 long, rare int, entries array<long>"
+            _indexed(width, frequent),
+            "doc_id long, n long, key1 long, key2 long, entries array<long>, places array<int>",
         ),
         "shingle-index",
     )
     owners = rows.where("n > 0 and doc_id is not null").groupBy("n", "key1", "key2").agg(F.min("doc_id").alias("node"))
     members = saved(rows.select("doc_id", "n", "key1", "key2").join(owners, ["n", "key1", "key2"], "left"), "members")
 
+    copies = saved(members.where("node is null or doc_id is null or doc_id <> node").select("doc_id"), "copies")
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
     entry = (
-        rows.join(members.where("doc_id = node").select("doc_id"), "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("node"), "n", "rare", F.posexplode("entries").alias("pos", "entry"))
-        .select("entry", "node", "n", (F.col("n") - F.least("pos", "rare")).alias("rest"))
+        rows.join(copies, "doc_id", "left_anti").where("n > 0 and doc_id is not null")
+        .select(F.col("doc_id").alias("node"), F.col("n").cast("int").alias("n"), F.inline(F.arrays_zip("entries", "places")))
+        .select(F.col("entries").alias("entry"), "node", "n", (F.col("n") - F.col("places")).alias("rest"))
     )
     shared = entry.groupBy("entry").count().where("count > 1").select("entry")
     entry = saved(entry.join(shared, "entry"), "shared-entries")
