@@ -11,6 +11,8 @@ shingles is at least 0.8.  The join is exact and never compares all pairs:
    extended until similar sets must share one rare shingle or one such pair.
 3. Documents that share an index entry are compared by what the entry says of
    their possible overlap, first each with the entry's most typical document.
+   If the entry is the first that two sets share, they have nothing in common
+   before it, and the intersection must reach 4/9 of the sum of both sizes.
    Members of a group that is already connected need no further comparison;
    the others meet every document of the entry that is not yet connected.
 4. The remaining pairs are verified on their whole shingle sets.
@@ -37,8 +39,8 @@ FREQUENT_SLOTS = 1 << 19
 FREQUENT_FROM = 16
 #: Sets smaller than this index frequent shingles one by one.
 SMALL_SET = 16
-#: A set of at most this many document ids may be broadcast (8 bytes each).
-BROADCAST_IDS = 1_000_000
+#: Rows of a table that may be broadcast, at most (8 to 40 bytes each).
+BROADCAST_ROWS = 500_000
 
 
 def _repeated_shingles(width: int):
@@ -189,9 +191,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar by their whole shingle sets."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = _small(saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared"))
     sets = saved(
         docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles binary"), "shingle-sets"
     )
@@ -200,14 +200,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
 
 
-def _can_overlap(x: str, y: str) -> str:
-    """Whether two members of an entry can be similar at all.
-
-    ``n`` is a set's size, ``rest`` its size without the shingles that come
-    before the entry; a pair whose first common shingle is this entry has
-    nothing in common there, and the intersection must reach 4/9 of both sizes.
-    """
-    return f"4 * ({x}.n + {y}.n) <= 9 * least({x}.rest, {y}.rest)"
+def _small(df: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast when it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -234,9 +229,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
     owners = rows.where("n > 0 and doc_id is not null").groupBy("n", "key1", "key2").agg(F.min("doc_id").alias("node"))
     members = saved(rows.select("doc_id", "n", "key1", "key2").join(owners, ["n", "key1", "key2"], "left"), "members")
 
-    copies = saved(members.where("node is null or doc_id is null or doc_id <> node").select("doc_id"), "copies")
-    if copies.count() <= BROADCAST_IDS:
-        copies = F.broadcast(copies)
+    copies = _small(saved(members.where("doc_id <> node").select("doc_id"), "copies"))
     entry = (
         rows.join(copies, "doc_id", "left_anti").where("n > 0 and doc_id is not null")
         .select(F.col("doc_id").alias("node"), F.col("n").cast("int").alias("n"), F.inline(F.arrays_zip("entries", "places")))
@@ -246,28 +239,26 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
     entry = saved(entry.join(shared, "entry"), "shared-entries")
 
     # First each member with the one that has the fewest shingles of its own.
-    hub = entry.groupBy("entry").agg(F.min(F.struct(F.expr("-rest / n").alias("own"), "node", "n", "rest")).alias("h"))
+    hub = entry.groupBy("entry").agg(F.min(F.struct(F.expr("-rest / n").alias("own"), "node", "n", "rest")).alias("hub"))
+    entry = saved(entry.join(hub.select("entry", "hub.node", "hub.n", "hub.rest").toDF("entry", "hub", "hub_n", "hub_rest"), "entry"), "entries")
     first = saved(
-        entry.alias("e").join(hub, "entry").where("e.node <> h.node").where(_can_overlap("e", "h"))
-        .select(F.least("node", "h.node").alias("a"), F.greatest("node", "h.node").alias("b")).distinct(),
+        entry.where("node <> hub and 4 * (n + hub_n) <= 9 * least(rest, hub_rest)")
+        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
         "first-pairs",
     )
     links = saved(_verified(first, docs, width), "first-links")
-    known = connected_components(links)
 
-    # Then those that are not in the entry's main group with all others of the entry.
-    placed = saved(
-        entry.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed-entries"
+    # Then those that are not in that one's group with all others of the entry.
+    known = _small(saved(connected_components(links), "components"))
+    placed = (
+        entry.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        .join(known.toDF("hub", "main"), "hub", "left").withColumn("main", F.coalesce("main", "hub"))
+        .select("entry", "node", "n", "rest", "component", "main")
     )
-    main = placed.groupBy("entry").agg(
-        F.min(F.struct(F.expr("-rest / n").alias("own"), "node", "component")).alias("h"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low < high").select("entry", F.col("h.component").alias("main"))
-    open_entries = placed.join(main, "entry")
+    strays = _small(saved(placed.where("component <> main"), "strays"))
     second = saved(
-        open_entries.where("component <> main").alias("x")
-        .join(open_entries.alias("y"), "entry")
-        .where("x.component <> y.component").where(_can_overlap("x", "y"))
+        placed.alias("y").join(strays.alias("x"), "entry")
+        .where("x.component <> y.component and 4 * (x.n + y.n) <= 9 * least(x.rest, y.rest)")
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti"),
         "second-pairs",
