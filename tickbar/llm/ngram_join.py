@@ -235,7 +235,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
         .select(F.col("doc_id").alias("node"), F.col("n").cast("int").alias("n"), F.inline(F.arrays_zip("entries", "places")))
         .select(F.col("entries").alias("entry"), "node", "n", (F.col("n") - F.col("places")).alias("rest"))
     )
-    shared = entry.groupBy("entry").count().where("count > 1").select("entry")
+    shared = entry.groupBy("entry").count().where("count > 1").select("entry", F.col("count").alias("size"))
     entry = saved(entry.join(shared, "entry"), "shared-entries")
 
     # First each member with the one that has the fewest shingles of its own.
@@ -250,8 +250,9 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
 
     # Then those that are not in that one's group with all others of the entry.
     known = _small(saved(connected_components(links), "components"))
+    # An entry of two documents has no other pair than the one already compared.
     placed = (
-        entry.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        entry.where("size > 2").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
         .join(known.toDF("hub", "main"), "hub", "left").withColumn("main", F.coalesce("main", "hub"))
         .select("entry", "node", "n", "rest", "component", "main")
     )
