@@ -166,3 +166,28 @@ def test_band_signals_against_python(spark):
         prev = (lo, hi)
     assert [r["signal"] for r in out].count("buy") == 1
     assert [r["signal"] for r in out].count("sell") == 1
+
+
+def test_purged_days_stay_away_in_a_fresh_catalog(spark, data_dir):
+    from tickbar.operators.keyed import HISTORY_COLUMNS
+    from tickbar.store import TableStore, day_values
+
+    history = spark.read.parquet(f"{data_dir}/sf0.001/bar_history.parquet").select(*HISTORY_COLUMNS)
+    store = TableStore(spark)
+    store.create_partitioned("h", history)
+    days = day_values(history)
+    store.drop_partitions("h", days[:2])
+    spark.sql(f"DROP TABLE {store.table('h')}")
+    assert day_values(TableStore(spark, store.root).read("h")) == days[2:]
+    store.overwrite_partitions("h", history.where(history.partition_date == days[0]))
+    spark.sql(f"DROP TABLE {store.table('h')}")
+    assert day_values(TableStore(spark, store.root).read("h")) == [days[0], *days[2:]]
+
+
+def test_text_after_json_is_invalid(spark):
+    from tickbar.functions import json as J
+
+    texts = ['{"return_code":0} trailing', '{"return_code":0}}', "[1] x", "1, 2", "", '{"a": [1]}', " [] ", "null"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = {r[0] for r in rows.where(J.parse(rows.t).isNotNull()).select("i").collect()}
+    assert found == {5, 6, 7}

@@ -17,9 +17,19 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _JSON_SPACE = " \t\n\r"
 
 
+# Stands after the text, so that text after the first JSON value shows.
+_END = "end of text"
+
+
 def parse(col: Column) -> Column:
-    """Variant of the JSON text, or null when it is not valid JSON."""
-    return F.try_parse_json(col)
+    """Variant of the JSON text, or null when it is not valid JSON as a whole.
+
+    The parser stops after the first value.  The text is therefore parsed as
+    the first of two elements: anything after its value breaks that array.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:

@@ -46,7 +46,8 @@ def bar_of_minutes(mins: Column) -> dict[str, Column]:
     """OHLCV of an array of minute structs sorted earliest first.
 
     First open, highest high, lowest low, last close, summed volume truncated
-    to an integer.  ``rejected`` when any of these inputs is null.
+    to an integer.  ``rejected`` when any of these inputs is null
+    or the volume does not fit a long integer.
     """
     n = F.size(mins)
     first = F.get(mins, 0)
@@ -54,15 +55,15 @@ def bar_of_minutes(mins: Column) -> dict[str, Column]:
     incomplete = F.exists(
         mins, lambda m: m["high"].isNull() | m["low"].isNull() | m["volume"].isNull()
     )
-    rejected = (n > 0) & (first["open"].isNull() | last["close"].isNull() | incomplete)
-    volume = F.aggregate(mins, F.lit(0.0), lambda acc, m: acc + m["volume"])
+    volume = F.aggregate(mins, F.lit(0.0), lambda acc, m: acc + m["volume"]).try_cast("long")
+    rejected = (n > 0) & (first["open"].isNull() | last["close"].isNull() | incomplete | volume.isNull())
     return {
         "n": n,
         "open_price": first["open"],
         "high_price": F.array_max(F.transform(mins, lambda m: m["high"])),
         "low_price": F.array_min(F.transform(mins, lambda m: m["low"])),
         "close_price": last["close"],
-        "volume": F.when(~rejected & (n > 0), volume.cast("long")),
+        "volume": F.when(~rejected & (n > 0), volume),
         "rejected": rejected,
     }
 

@@ -110,8 +110,7 @@ def run_collection(store, responses, calendar, pages, universe, as_of, spec: Mar
     gated = gated_responses(responses, calendar, pages, spec)
     outcomes = store.materialize(chosen_outcomes(gated, spec))
     # Per-slot counters and error samples are kept as tables of the run (one
-    # row per slot, a few per slot and kind); the log gets totals and the
-    # first sample of each kind.
+    # row per slot, a few per slot and kind); the log gets totals.
     store.replace_or_keep("collection_summary", collection_summary(outcomes, outcomes.select("slot"), spec))
     store.replace_or_keep("error_samples", error_samples(outcomes, spec))
     if store.exists("collection_summary"):
@@ -120,8 +119,7 @@ def run_collection(store, responses, calendar, pages, universe, as_of, spec: Mar
         ).first()
         log.info("collection totals: %s", totals.asDict() if totals else {})
     if store.exists("error_samples"):
-        for row in store.read("error_samples").where(F.col("rank") == 1).orderBy("slot", "kind").limit(20).collect():
-            log.info("sample %s %s: %s", row["slot"], row["kind"], row["text"])
+        log.info("error samples kept: %d", store.read("error_samples").count())
     stage = stage_rows(target_outcomes(outcomes, pages, universe), as_of)
     if not store.replace_or_keep(stage_name, stage):
         log.warning("no bars collected; the stored stage is kept")

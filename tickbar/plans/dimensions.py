@@ -39,9 +39,8 @@ def refresh_asset_master(store, pages: DataFrame, universe: DataFrame, as_of, na
     log.info("asset master counts: %s", totals.asDict() if totals else {})
     snapshot = master_snapshot(pages, universe, as_of)
     stored = store.replace(name, snapshot)
-    dups = duplicate_codes(stored)
-    for row in dups.orderBy("asset_code").limit(20).collect():
-        log.warning("asset code %s listed %d times", row["asset_code"], row["count"])
+    duplicates = store.write_report(f"{name}_duplicates", duplicate_codes(stored))
+    log.warning("asset codes listed more than once: %d; see %s_duplicates", duplicates, name)
     return stored
 
 
@@ -86,8 +85,8 @@ def run_asset_master_schedule(
     The stored master ends as the last accepted run's snapshot.
     """
     decisions, snapshots = schedule_master_snapshots(runs, calendar, pages, universe, spec)
-    for row in decisions.groupBy("reason").count().collect():
-        log.info("asset master gate %s: %d runs", row["reason"], row["count"])
+    count = store.write_report(f"{name}_decisions", decisions)
+    log.info("asset master gate: %d runs judged; see %s_decisions", count, name)
     kept = store.materialize(snapshots)
     last = kept.agg(F.max_by("run_id", F.struct("updated_at", "run_id")).alias("run_id"))
     final = kept.join(last, "run_id", "left_semi").select(

@@ -12,6 +12,7 @@ from tickbar.operators.cleaning import with_partitions
 from tickbar.operators.keyed import BAR_KEY, HISTORY_COLUMNS, OHLCV, merge_rows, missing_partitions
 from tickbar.operators.master import latest_listing_types
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
+from tickbar.sources.lake import path_exists
 from tickbar.store import day_values
 from tickbar.functions.times import wall_literal
 
@@ -51,24 +52,21 @@ def replay_counts(history: DataFrame, stage: DataFrame, order: list[str] = ["slo
     the history for the first): a first version of a key the history lacks is
     an insert, a differing version an update.  Counts are per step of ``order``.
     """
-    hist = history.groupBy(*BAR_KEY).agg(
-        F.first(F.struct(*OHLCV)).alias("_h"), F.count("*").alias("_hrows")
-    )
+    hist = history.groupBy(*BAR_KEY).agg(F.collect_list(F.struct(*OHLCV)).alias("_h"))
     s = stage.select(*BAR_KEY, *OHLCV, *order).join(hist, BAR_KEY, "left")
     w = Window.partitionBy(*BAR_KEY).orderBy(*order)
     prev_same = F.lit(True)
     for c in OHLCV:
         prev_same = prev_same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    hist_same = F.lit(True)
-    for c in OHLCV:
-        hist_same = hist_same & F.col(c).eqNullSafe(F.col(f"_h.{c}"))
+    # A key may be stored more than once; only its rows that differ are updated.
+    differing = F.size(F.filter("_h", lambda h: ~F.struct(*OHLCV).eqNullSafe(h)))
     first = F.row_number().over(w) == 1
     action = (
         F.when(first & F.col("_h").isNull(), F.lit("insert"))
-        .when(first & ~hist_same, F.lit("update"))
+        .when(first & (differing > 0), F.lit("update"))
         .when(~first & ~prev_same, F.lit("update"))
     )
-    rows = F.when(action == "update", F.coalesce(F.col("_hrows"), F.lit(1))).when(action == "insert", F.lit(1))
+    rows = F.when(first & (action == "update"), differing).when(action.isNotNull(), F.greatest(F.coalesce(F.size("_h"), F.lit(1)), F.lit(1)))
     marked = s.withColumn("_action", action).withColumn("_rows", rows)
     return marked.groupBy(*order).agg(
         F.count("*").alias("staged"),
@@ -77,7 +75,26 @@ def replay_counts(history: DataFrame, stage: DataFrame, order: list[str] = ["slo
     ).withColumn("affected", F.col("inserted") + 2 * F.col("updated"))
 
 
-def apply_merge(store, name: str, staged: DataFrame, keep_first_created_at: bool = False) -> dict:
+def first_versions(store, name: str, keys: DataFrame) -> DataFrame:
+    """The rows that ``keys`` had before any batch of a stream changed them.
+
+    They are kept beside the history when a key changes for the first time; a
+    key that the history lacked is kept as such.  Rows already kept stay, so a
+    repeated batch finds the same.
+    """
+    path = store.path(f"{name}_first_versions")
+    stored = store.read(name).select(*HISTORY_COLUMNS).withColumn("_stored", F.lit(True))
+    new = keys.join(stored, BAR_KEY, "left")
+    if path_exists(store.spark, path):
+        new = new.join(store.spark.read.parquet(path).select(*BAR_KEY), BAR_KEY, "left_anti")
+    store.materialize(new).write.mode("append").parquet(path)
+    kept = store.spark.read.parquet(path).where("_stored")
+    return kept.join(keys, BAR_KEY, "left_semi").select(*HISTORY_COLUMNS)
+
+
+def apply_merge(
+    store, name: str, staged: DataFrame, keep_first_created_at: bool = False, from_first_versions: bool = False
+) -> dict:
     """Merge ``staged`` into the stored history, rewriting only the days that change.
 
     1. The merge's changed rows (inserts and updates) are computed and kept in
@@ -88,8 +105,13 @@ def apply_merge(store, name: str, staged: DataFrame, keep_first_created_at: bool
        merged with the staged rows of changed keys, and overwritten; a day left
        empty by rows that moved is dropped.  Other days are never read twice
        or rewritten.
+
+    With ``from_first_versions`` changed keys are merged with the rows they had
+    before the first such merge, so several merges end as one merge of the last
+    staged values would.
     """
     history = store.read(name)
+    staged = store.materialize(staged)
     merged = merge_rows(history, staged, keep_first_created_at=keep_first_created_at)
     changed = store.materialize(merged.where(F.col("action") != "unchanged"))
     staged_rows = staged.count()
@@ -105,7 +127,10 @@ def apply_merge(store, name: str, staged: DataFrame, keep_first_created_at: bool
     touched = day_values(changed.select("partition_date").unionByName(old_days))
     log.info("merge into %s: %s; new day partitions %s; rewriting %d days", name, counts, created, len(touched))
     if touched:
-        part = history.where(F.col("partition_date").isin(touched))
+        part = history.where(F.col("partition_date").isin(touched)).select(*HISTORY_COLUMNS)
+        if from_first_versions:
+            first = first_versions(store, name, changed_keys)
+            part = part.join(changed_keys, BAR_KEY, "left_anti").select(*HISTORY_COLUMNS).unionByName(first)
         rows = merge_rows(
             part, staged.join(changed_keys, BAR_KEY, "left_semi"), keep_first_created_at=keep_first_created_at
         ).select(*HISTORY_COLUMNS)

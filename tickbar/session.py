@@ -40,19 +40,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tickbar-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Session setting: partitions to spread the CPU-heavy landed tables over.
+SPREAD_SETTING = "spark.tickbar.spreadPartitions"
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work at least one partition per core of the cluster.
-
-    A small landed file can scan as a single split; parsing JSON bodies in it
-    would then run on one core.  When the scan has fewer partitions than the
-    session's default parallelism the rows are spread round-robin first.
-    Large inputs already have enough splits and are left as they are.  Call it
-    on a plain scan: counting the partitions of a plan with shuffles would run
-    those shuffles early.
+    """Spread rows with heavy work over as many partitions as the session asks for.
+
+    A landed table of one small file scans as a single split, and its JSON
+    bodies are then parsed on one core.  ``spark.tickbar.spreadPartitions``
+    spreads the rows first.  Unset, as it should be for tables of many files,
+    every table keeps its own splits.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    wanted = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(wanted)) if wanted and not df.isStreaming else df

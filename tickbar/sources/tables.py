@@ -14,8 +14,8 @@ CPU_HEAVY = frozenset({"minute_responses", "minute_quotes", "listing_pages", "en
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Parquet table ``name`` under ``root`` (``root/name.parquet``).
 
-    Tables with heavy per-row work are spread over all cores when their scan
-    has fewer splits than the cluster has cores (see ``spread_for_cpu``).
+    Tables with heavy per-row work are spread over more partitions when the
+    session asks for it (see ``spread_for_cpu``).
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return spread_for_cpu(df) if name in CPU_HEAVY else df

@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbar.session import run_folder
 from tickbar.sources.lake import path_exists
@@ -55,9 +57,8 @@ class TableStore:
     def _attach(self, name: str) -> bool:
         """Register a table folder written by an earlier session, if the catalog lacks it.
 
-        Partitions are recovered from the folder layout.  Partitions dropped
-        by retention are recorded only in the catalog, so a store that purges
-        should use a persistent catalog (a metastore) across sessions.
+        Partitions are recovered from the folder layout, without those that
+        retention dropped: their files stay, and the store keeps a record.
         """
         table = self.table(name)
         if self.spark.catalog.tableExists(table):
@@ -67,8 +68,29 @@ class TableStore:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(name)}'")
         if self.spark.sql(f"DESCRIBE TABLE {table}").where("col_name = '# Partition Information'").count():
             self.spark.sql(f"MSCK REPAIR TABLE {table}")
+            self._drop(name, self._dropped_days(name))
         return True
 
+    # -- dropped partitions ------------------------------------------------ #
+    def _record(self, name: str, days: list, dropped: bool) -> None:
+        """Note that days were dropped, or written again."""
+        rows = [(d, dropped, time.time_ns()) for d in days]
+        df = self.spark.createDataFrame(rows, "partition_date date, dropped boolean, at long")
+        df.coalesce(1).write.mode("append").parquet(self.path(f"_dropped/{name}"))
+
+    def _dropped_days(self, name: str) -> list:
+        path = self.path(f"_dropped/{name}")
+        if not path_exists(self.spark, path):
+            return []
+        last = self.spark.read.parquet(path).groupBy("partition_date").agg(F.max_by("dropped", "at").alias("dropped"))
+        return day_values(last.where("dropped"))
+
+    def write_report(self, name: str, rows: DataFrame) -> int:
+        """Make the table exactly ``rows``, which may be none, and return their number."""
+        staged = self.materialize(rows)
+        staged.write.mode("overwrite").option("path", self.path(name)).saveAsTable(self.table(name))
+        return staged.count()
+
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a fresh scratch folder of this run and read it back."""
         path = f"{self._scratch}/{uuid.uuid4().hex}"
@@ -119,9 +141,17 @@ class TableStore:
             staged.write.insertInto(self.table(name), overwrite=True)
         finally:
             self.spark.conf.set(conf, before)
+        again = sorted(set(self._dropped_days(name)) & set(day_values(staged)))
+        if again:
+            self._record(name, again, dropped=False)
 
     def drop_partitions(self, name: str, dates: list) -> None:
-        """Remove day partitions from the table with Spark's partition DDL."""
+        """Remove day partitions from the table, in this session and in later ones."""
+        if dates:
+            self._record(name, dates, dropped=True)
+            self._drop(name, dates)
+
+    def _drop(self, name: str, dates: list) -> None:
         for d in dates:
             self.spark.sql(
                 f"ALTER TABLE {self.table(name)} DROP IF EXISTS PARTITION (partition_date = DATE'{d.isoformat()}')"

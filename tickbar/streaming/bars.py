@@ -6,7 +6,7 @@ once the watermark passes its window, so state never spans more than the
 allowance plus one bar.  Bars are emitted in update mode: provisional on every
 trigger that changes them, the last emission being final.  The per-minute
 rule (latest snapshot wins) is an idempotent maximum, so a redelivered copy
-cannot count twice; copies are also dropped within the watermark.
+cannot count twice.
 """
 
 from __future__ import annotations
@@ -31,23 +31,20 @@ KEY = ["asset_code", "market_time"]
 
 
 def bar_updates(
-    quotes: DataFrame, allowance_minutes: int = 35, spec: MarketSpec = DEFAULT_SPEC, drop_copies: bool = True
+    quotes: DataFrame, allowance_minutes: int = 35, spec: MarketSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Streaming aggregation of a quote stream into bar updates (update output mode).
 
     Each row is a bar's current version with ``rejected`` marking a bar whose
-    inputs are incomplete; a later version can replace either.  With
-    ``drop_copies`` redelivered quotes are dropped by id within the watermark
-    before aggregating; without it they are still harmless, because the
-    per-minute rule is a maximum over equal values.
+    inputs are incomplete; a later version can replace either.
+    Redelivered quotes are harmless, because the per-minute rule is a maximum
+    over equal values.
     """
     width = spec.bucket_minutes
     tq = timed_quotes(quotes, spec).where(F.col("quote_time").isNotNull())
     # Wall-clock time read as if it were UTC: monotone, zone-free event time.
     event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("quote_time")))
     tq = tq.withColumn("_event", event).withWatermark("_event", f"{allowance_minutes} minutes")
-    if drop_copies:
-        tq = tq.dropDuplicatesWithinWatermark(["quote_id"])
     offset = F.pmod(minute_of_day(F.col("label")) - minute_of_day(F.col("minute")), F.lit(1440))
     snap = F.struct(
         F.second("quote_time").alias("sec"),
@@ -79,7 +76,6 @@ def start_bar_stream(
     files_per_trigger: int | None = None,
     spread_partitions: int | None = None,
     spec: MarketSpec = DEFAULT_SPEC,
-    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Run the bar stream from Parquet files under ``source`` until caught up.
 
@@ -94,7 +90,7 @@ def start_bar_stream(
     quotes = reader.parquet(source)
     if spread_partitions:
         quotes = quotes.repartition(spread_partitions)
-    updates = bar_updates(quotes, allowance_minutes, spec, drop_copies)
+    updates = bar_updates(quotes, allowance_minutes, spec)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changelog}/batch={batch_id}")

@@ -1,10 +1,10 @@
 """The bar history kept current as minute-chart responses land.
 
-Each micro-batch collects the bars of its slots exactly as the batch job does
-and merges them into the stored history; the history table is the only state.
-A batch id already applied is skipped, so a replay after a restart changes
-nothing.  Assumes each slot's attempts land in the same batch and slots
-arrive in order.
+A micro-batch says which days have new responses.  The bars of these days are
+collected from all responses landed so far, exactly as the batch job does, and
+merged with the history as it was before the stream.  The result therefore does
+not depend on how files fall into batches, and a batch that runs again after a
+restart changes nothing.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickbar.plans.collection import collect_bars
-from tickbar.sources.lake import path_exists
 from tickbar.plans.history import apply_merge, latest_staged
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
+from tickbar.store import day_values
 
 log = logging.getLogger(__name__)
 
@@ -40,28 +41,22 @@ def start_history_stream(
 ) -> StreamingQuery:
     """Stream landed responses under ``source`` into the stored history until caught up.
 
-    ``spread_partitions`` spreads each micro-batch round-robin before parsing,
+    ``spread_partitions`` spreads the responses of a batch's days round-robin before parsing,
     for sources that land few large files.
     """
-    applied_path = f"{store.root}/_applied_batches/{history_name}"
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     responses = reader.parquet(source)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        days = day_values(batch.select(F.to_date("slot").alias("day")), "day")
+        landed = spark.read.schema(schema).parquet(source).where(F.to_date("slot").isin(days))
         if spread_partitions:
-            batch = batch.repartition(spread_partitions)
-        marker = f"{applied_path}/batch={batch_id}"
-        if path_exists(spark, marker):
-            log.info("batch %d already applied; skipped", batch_id)
-            return
-        stage = collect_bars(batch, calendar, pages, universe, as_of, spec)
-        staged = store.materialize(latest_staged(stage, ["slot"]))
-        if not staged.isEmpty():
-            counts = apply_merge(store, history_name, staged)
-            log.info("batch %d merged: %s", batch_id, counts)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+            landed = landed.repartition(spread_partitions)
+        stage = collect_bars(landed, calendar, pages, universe, as_of, spec)
+        counts = apply_merge(store, history_name, latest_staged(stage, ["slot"]), from_first_versions=True)
+        log.info("batch %d merged: %s", batch_id, counts)
 
     return (
         responses.writeStream.option("checkpointLocation", checkpoint)
