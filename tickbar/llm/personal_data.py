@@ -50,7 +50,7 @@ _LUHN = (
 )
 VALID = {
     "email": "true",
-    "ip": r"x.text rlike '^(0*+(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})([.]|$)){4}$'",
+    "ip": r"x.text rlike '^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})([.]|$)){4}$'",
     "card": f"length({_DIGITS}) between 12 and 19 and {_LUHN}",
     "phone": f"length({_DIGITS}) between 9 and 15",
 }
