@@ -15,7 +15,10 @@ shingles is at least 0.8.  The join is exact and never compares all pairs:
    before it, and the intersection must reach 4/9 of the sum of both sizes.
    Members of a group that is already connected need no further comparison;
    the others meet every document of the entry that is not yet connected.
-4. The remaining pairs are verified on their whole shingle sets.
+4. The remaining pairs are compared by small bitmaps of their sets.  A bitmap
+   holds the parity of the shingles that fall on each bit, so two bitmaps
+   differ in no more bits than the sets differ in shingles.
+5. What that leaves is verified on the whole shingle sets.
 
 Documents with equal sets are joined as one.
 """
@@ -127,8 +130,21 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
     return np.concatenate(entries), np.concatenate(places)
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Parity of the shingles on each bit of a bitmap, two to four bits a shingle."""
+    size = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    places = (shingles & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=size).astype(np.uint8) & 1).tobytes()
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two bitmaps differ, the longer one folded to the other's size."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
+
+
 def _indexed(width: int, frequent):
-    """Per document: set size, a key of the set, its entries."""
+    """Per document: set size, a key of the set, its entries and its bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequent.value
@@ -136,7 +152,7 @@ def _indexed(width: int, frequent):
             ids = batch.column(0)
             for first, data, offsets in slices(batch.column(1)):
                 hashes, bounds = Words(data, offsets).shingles(width)
-                sizes, keys, entries, places = [], [], [], []
+                sizes, keys, entries, places, bits = [], [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     own = np.unique(hashes[a:b])
                     found, before = index_entries(own, often) if len(own) else (own, own)
@@ -144,6 +160,7 @@ def _indexed(width: int, frequent):
                     keys.append((int(own.sum()), int(mix(own).sum())))
                     entries.append(found)
                     places.append(before.astype(np.int32))
+                    bits.append(parity_bits(own))
                 ends = np.concatenate(([0], np.cumsum([len(e) for e in entries]))).astype(np.int32)
                 key = np.array(keys, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -154,8 +171,9 @@ def _indexed(width: int, frequent):
                         pa.array(key[:, 1]),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(entries).view(np.int64))),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places))),
+                        pa.array(bits, pa.binary()),
                     ],
-                    ["doc_id", "n", "key1", "key2", "entries", "places"],
+                    ["doc_id", "n", "key1", "key2", "entries", "places", "bits"],
                 )
 
     return run
@@ -189,8 +207,26 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar by their whole shingle sets."""
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pairs with both bitmaps, those that may be similar.
+
+    Similar sets differ in at most a ninth of the sum of their sizes.
+    """
+    for batch in batches:
+        total, x, y = (batch.column(i).to_pylist() for i in (2, 3, 4))
+        keep = [9 * differing_bits(a, b) <= n for n, a, b in zip(total, x, y)]
+        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are similar: by bitmap, then by their whole shingle sets."""
+    left = rows.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("x"))
+    right = rows.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("y"))
+    pairs = saved(
+        pairs.join(left, "a").join(right, "b").select("a", "b", F.expr("n_a + n_b"), "x", "y")
+        .mapInArrow(_close, "a long, b long"),
+        "close-pairs",
+    )
     wanted = _small(saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared"))
     sets = saved(
         docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "node long, shingles binary"), "shingle-sets"
@@ -222,7 +258,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
     rows = saved(
         docs.mapInArrow(
             _indexed(width, frequent),
-            "doc_id long, n long, key1 long, key2 long, entries array<long>, places array<int>",
+            "doc_id long, n long, key1 long, key2 long, entries array<long>, places array<int>, bits binary",
         ),
         "shingle-index",
     )
@@ -246,7 +282,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
         "first-pairs",
     )
-    links = saved(_verified(first, docs, width), "first-links")
+    links = saved(_verified(first, rows, docs, width), "first-links")
 
     # Then those that are not in that one's group with all others of the entry.
     known = _small(saved(connected_components(links), "components"))
@@ -264,7 +300,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
         .join(first, ["a", "b"], "left_anti"),
         "second-pairs",
     )
-    links = saved(links.union(_verified(second, docs, width)), "links-of-texts")
+    links = saved(links.union(_verified(second, rows, docs, width)), "links-of-texts")
     groups = connected_components(links)
     degree = (
         links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
