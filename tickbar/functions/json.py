@@ -78,6 +78,11 @@ def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
+def is_number(v: Column) -> Column:
+    """True for a JSON number."""
+    return kind(v).rlike(_NUMERIC)
+
+
 def is_zero_like(v: Column) -> Column:
     """JSON null, numeric zero or the string "0" (a scalar test)."""
     k = kind(v)

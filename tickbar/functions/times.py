@@ -85,6 +85,40 @@ def days_in_month(y: Column, m: Column) -> Column:
     )
 
 
+# ISO 8601 in its extended and basic forms: a date, or a date with a time of hours,
+# minutes or seconds, an optional fraction and an optional offset.
+_ISO = (
+    r"^([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+    r"(?:[T ]([0-9]{2})(?:(:?)([0-9]{2})(?:\6([0-9]{2})(?:[.,]([0-9]+))?)?)?"
+    r"(?:Z|([+-])([0-9]{2})(?::?([0-9]{2}))?)?)?$"
+)
+_ISO_OFFSET = r"[T ].*(Z|[+-][0-9:]+)$"
+
+
+def iso_time(text: Column, zone: str = "+09:00") -> Column:
+    """ISO 8601 text as wall-clock time; null when it is none or no real time.
+
+    A date is its midnight.  A time with an offset is converted to ``zone``;
+    others are wall-clock times already.  Fractions keep six digits.
+    """
+
+    def part(group: int) -> Column:
+        return F.coalesce(F.regexp_extract(text, _ISO, group).try_cast("int"), F.lit(0))
+
+    y, mo, d, h, mi, s = (part(g) for g in (1, 3, 4, 5, 7, 8))
+    micros = F.rpad(F.substring(F.regexp_extract(text, _ISO, 9), 1, 6), 6, "0").cast("int")
+    off_h, off_m = part(11), part(12)
+    real = (
+        text.rlike(_ISO) & (y >= 1) & mo.between(1, 12) & (d >= 1) & (d <= days_in_month(y, mo))
+        & (h <= 23) & (mi <= 59) & (s <= 59) & (off_h <= 23) & (off_m <= 59)
+    )
+    wall = F.timestamp_add("MICROSECOND", micros, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    sign = F.when(F.regexp_extract(text, _ISO, 10) == "-", 1).otherwise(-1)
+    utc = add_minutes(wall, sign * (off_h * 60 + off_m))
+    moved = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.when(real, F.when(text.rlike(_ISO_OFFSET), moved).otherwise(wall))
+
+
 def compact_time_parts(text: Column) -> Column:
     """First stage of reading ``yyyyMMddHHmmss``: the numeric parts of trimmed text.
 

@@ -16,12 +16,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbar.operators import bars as B
+from tickbar.operators import backfill as BF
 from tickbar.operators import cleaning as C
 from tickbar.operators import gates as G
 from tickbar.operators import grid
 from tickbar.operators import keyed as K
+from tickbar.operators import listing as LS
 from tickbar.operators import master as M
+from tickbar.operators import performance as PF
 from tickbar.operators import quality as Q
+from tickbar.operators import reconcile as RC
 from tickbar.operators import reports as R
 from tickbar.operators import signals as SG
 from tickbar.plans import collection as PC
@@ -191,6 +195,11 @@ def bar_revisions(spark: SparkSession, root: str, as_of: dt.datetime = RUN_TIME)
     return PC.bar_revisions(_collected(spark, root, as_of))
 
 
+def reconcile_feeds(spark: SparkSession, root: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
+    """Bars of the polled and of the pushed feed side by side."""
+    return RC.reconcile_feeds(RC.latest_collected(_collected(spark, root, as_of)), resample_ohlcv(spark, root))
+
+
 # --------------------------------------------------------------------------- #
 # Scheduler runs and gates
 # --------------------------------------------------------------------------- #
@@ -206,6 +215,10 @@ def assign_slots(spark: SparkSession, root: str) -> DataFrame:
     return grid.assign_slots(_t(spark, root, "scheduler_runs"))
 
 
+def schedule_delays(spark: SparkSession, root: str) -> DataFrame:
+    return grid.schedule_delays(_t(spark, root, "scheduler_runs"))
+
+
 def normalize_market_times(spark: SparkSession, root: str) -> DataFrame:
     return C.normalize_market_times(_t(spark, root, "scheduler_runs"))
 
@@ -300,6 +313,33 @@ def list_rows(
     return K.list_rows(_t(spark, root, "bar_history"), code, since)
 
 
+#: Listings of the bar history that users ask for: everything, active stocks, the
+#: largest volumes, old bars by price, and a code that looks like SQL but is text.
+HISTORY_LISTINGS = {
+    1: LS.Listing(),
+    2: LS.Listing(where=(("asset_type", "=", "STOCK"), ("volume", ">=", 10000))),
+    3: LS.Listing(order=(("volume", True),), limit=50),
+    4: LS.Listing(
+        where=(("market_time", "<", dt.datetime(2026, 3, 3)),), order=(("close_price", False), ("asset_code", True))
+    ),
+    5: LS.Listing(where=(("asset_code", "=", "x' OR '1'='1"),), limit=10),
+}
+
+
+def list_requests(
+    spark: SparkSession, root: str, listings: dict[int, LS.Listing] = HISTORY_LISTINGS
+) -> DataFrame:
+    return LS.answer_listings(_t(spark, root, "bar_history"), listings)
+
+
+def plan_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return BF.plan_backfill(_t(spark, root, "bar_history"), _t(spark, root, "market_calendar"))
+
+
+def performance_mart(spark: SparkSession, root: str) -> DataFrame:
+    return PF.performance_mart(_t(spark, root, "bar_history"), _t(spark, root, "trades"))
+
+
 def update_rows(spark: SparkSession, root: str) -> DataFrame:
     return K.update_rows(_t(spark, root, "bar_history"), _staged(spark, root), ["close_price", "volume"])
 
@@ -360,5 +400,9 @@ def load_entities(spark: SparkSession, root: str) -> DataFrame:
     return E.load_entities(_t(spark, root, "entity_documents"))
 
 
+def load_reference_tables(spark: SparkSession, root: str) -> DataFrame:
+    return E.load_reference_tables(_t(spark, root, "entity_documents"))
+
+
 def json_columns(spark: SparkSession, root: str) -> DataFrame:
     return E.json_columns(_t(spark, root, "entity_documents"))

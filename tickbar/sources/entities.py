@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbar.functions import json as J
-from tickbar.functions.times import days_in_month
-from tickbar.session import ensure_json_settings
+from tickbar.functions.times import iso_time
+from tickbar.session import ensure_json_settings, run_folder
 
 # Fields of each entity schema.  Required fields have no default; optional
 # ones default to "" (text), {} (details) or null (datetimes).
@@ -32,24 +32,6 @@ ENTITY_SCHEMAS = {
     },
 }
 
-# ISO 8601 date, or date and time with optional fraction and offset.
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
-
-
-def _valid_iso(text: Column) -> Column:
-    y = F.substring(text, 1, 4).try_cast("int")
-    mo = F.substring(text, 6, 2).try_cast("int")
-    d = F.substring(text, 9, 2).try_cast("int")
-    real_date = (y >= 1) & mo.between(1, 12) & (d >= 1) & (d <= days_in_month(y, mo))
-    h = F.substring(text, 12, 2).try_cast("int")
-    mi = F.substring(text, 15, 2).try_cast("int")
-    s = F.substring(text, 18, 2).try_cast("int")
-    time_ok = (F.length(text) == 10) | (
-        (h <= 23) & (mi <= 59) & F.coalesce(s <= 59, F.lit(True))
-    )
-    return text.rlike(_ISO) & real_date & time_ok
-
-
 def _bad_datetime(v: Column, fields: list[str]) -> Column:
     bad = F.lit(False)
     for f in fields:
@@ -57,18 +39,18 @@ def _bad_datetime(v: Column, fields: list[str]) -> Column:
         present = m.isNotNull() & ~F.is_variant_null(m)
         is_text = J.kind(m) == "STRING"
         text = J.as_text(m)
-        bad = bad | (present & ~(is_text & ((text == "") | _valid_iso(text))))
+        bad = bad | (present & ~(is_text & ((text == "") | iso_time(text).isNotNull())))
     return bad
 
 
-def load_entities(docs: DataFrame) -> DataFrame:
+def load_entities(docs: DataFrame, *keep: str) -> DataFrame:
     """Typed entity fields with defaults, or the reason a document is rejected.
 
     reason, first that applies: invalid_json, not_object, bad_datetime (a
     datetime key of an account or asset holds a non-empty non-ISO value),
     missing_key (a required key of the entity's schema is absent).  Unknown
     and ``_``-prefixed keys are ignored; an explicit null stays null while an
-    absent text field takes its default.
+    absent text field takes its default.  Columns named in ``keep`` follow.
     """
     ensure_json_settings(docs.sparkSession)
     v = J.parse(F.col("body"))
@@ -109,9 +91,80 @@ def load_entities(docs: DataFrame) -> DataFrame:
         F.when(loaded & has_text_fields, text("name")).alias("name"),
         F.when(loaded & has_text_fields, text("source")).alias("source"),
         F.when(loaded & has_text_fields, description).alias("description"),
+        *keep,
     )
 
 
+# Columns of the typed tables, by what they hold.
+_TEXTS = {
+    "account": ["id", "number", "source", "name", "description"],
+    "asset": ["id", "source", "name", "ticker", "type", "description", "region"],
+    "sector": ["id", "name", "source", "description"],
+    "index": ["id", "name", "source", "description"],
+    "theme": ["id", "name", "source", "description"],
+    "ohlcv": ["asset_id"],
+}
+_TIMES = {
+    "account": ["created_datetime", "opened_datetime", "closed_datetime"],
+    "asset": ["created_datetime", "listed_datetime", "delisted_datetime"],
+    "ohlcv": ["datetime", "modified_datetime"],
+}
+_NUMBERS = {"ohlcv": ["open", "high", "low", "close", "volume"]}
+_WITH_DETAILS = ["asset", "sector", "index", "theme"]
+
+
+def typed_entities(docs: DataFrame, entity_type: str) -> DataFrame:
+    """The loaded documents of one type as a table with that type's own columns.
+
+    Absent texts are empty, absent details ``{}`` and absent times null; an
+    explicit null stays null.  Empty times, numbers that are no JSON numbers
+    and bar times that are not ISO 8601 are null.
+    """
+    ensure_json_settings(docs.sparkSession)
+    docs = docs.where(F.col("entity_type") == entity_type)
+    loaded = load_entities(docs.select("doc_id", "entity_type", "body"), "body").where("loaded")
+    v = F.col("_v")
+    columns = [
+        F.when(J.member(v, c).isNull(), F.lit("")).otherwise(J.as_text(J.member(v, c))).alias(c)
+        for c in _TEXTS[entity_type]
+    ]
+    for c in _NUMBERS.get(entity_type, []):
+        columns.append(F.when(J.is_number(J.member(v, c)), J.as_double(J.member(v, c))).alias(c))
+    for c in _TIMES.get(entity_type, []):
+        columns.append(iso_time(J.as_text(J.member(v, c))).alias(c))
+    if entity_type in _WITH_DETAILS:
+        details = J.member(v, "details")
+        columns.append(
+            F.when(details.isNull(), F.lit("{}")).when(~F.is_variant_null(details), F.to_json(details)).alias("details")
+        )
+    return loaded.withColumn("_v", J.parse(F.col("body"))).select("doc_id", "entity_type", *columns)
+
+
+def write_reference_tables(docs: DataFrame, folder: str | None = None) -> dict[str, str]:
+    """Write one table per entity type, each with its own columns; returns their paths."""
+    folder = folder or run_folder(docs.sparkSession, "reference")
+    paths = {name: f"{folder}/{name}" for name in ENTITY_SCHEMAS}
+    for name, path in paths.items():
+        typed_entities(docs, name).write.parquet(path)
+    return paths
+
+
+REFERENCE_COLUMNS = [
+    "doc_id", "entity_type", "id", "number", "source", "name", "ticker", "type", "description", "region",
+    "created_datetime", "opened_datetime", "closed_datetime", "listed_datetime", "delisted_datetime", "details",
+    "open", "high", "low", "close", "volume", "asset_id", "datetime", "modified_datetime",
+]
+
+
+def load_reference_tables(docs: DataFrame) -> DataFrame:
+    """The written tables of all types in one, columns of other types null."""
+    out = None
+    for path in write_reference_tables(docs).values():
+        table = docs.sparkSession.read.parquet(path)
+        out = table if out is None else out.unionByName(table, allowMissingColumns=True)
+    return out.select(*REFERENCE_COLUMNS)
+
+
 def json_columns(docs: DataFrame, column: str = "body", key: str = "doc_id") -> DataFrame:
     """Decode a JSON text column where it starts with '{' or '['; keep other text.
 
