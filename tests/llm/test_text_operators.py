@@ -63,6 +63,26 @@ def test_similarity_components(docs, texts):
     assert ngram_join.similarity_components(docs.limit(0)).count() == 0
 
 
+def test_short_texts_with_many_copies_are_linked(spark):
+    # A made-up notice, and the same with one word more.
+    notice = [f"word{i}" for i in range(20)]
+    rows = [(i, " ".join(notice[: 19 + i % 2])) for i in range(40)]
+    got = ngram_join.similarity_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 40 and {r.component_id for r in got} == {0}
+
+
+def test_similar_sets_share_an_index_entry():
+    draw = np.random.default_rng(4)
+    for n in list(range(1, 45)) * 20:
+        x = np.unique(draw.integers(0, 2**64, n, np.uint64))
+        gone = draw.integers(0, n // 5 + 1)
+        y = np.union1d(x[np.sort(draw.permutation(n)[gone:])], draw.integers(0, 2**64, draw.integers(0, n // 4 + 1), np.uint64))
+        if 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)):
+            every = np.union1d(x, y)
+            frequent = every[draw.random(len(every)) < draw.choice([0.5, 0.9, 1.0])]
+            assert len(np.intersect1d(*(ngram_join.index_entries(s, frequent)[0] for s in (x, y))))
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     draw = np.random.default_rng(3)
     for size in (0, 1, 5, 40, 63, 64, 1000):

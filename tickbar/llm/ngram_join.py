@@ -40,7 +40,7 @@ from tickbar.llm.text import Words, mix, slices
 FREQUENT_SLOTS = 1 << 19
 #: Documents that must hold a shingle, at least, for it to be frequent.
 FREQUENT_FROM = 16
-#: Sets smaller than this index frequent shingles one by one.
+#: Sets smaller than this index frequent shingles one by one; those near it, as pairs too.
 SMALL_SET = 16
 #: Rows of a table that may be broadcast, at most (8 to 40 bytes each).
 BROADCAST_ROWS = 500_000
@@ -112,7 +112,7 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
             entries.append(rest[: need - len(rare)])
             places.append(np.arange(len(rare), need))
         # A partner has up to 1.25 times the size: both then use the classes of the larger one's octave.
-        for octave in sorted({n.bit_length() - 1, (n * 5 // 4).bit_length() - 1}) if n >= SMALL_SET else ():
+        for octave in sorted({m.bit_length() - 1 for m in (n, n * 5 // 4) if m >= SMALL_SET}):
             kind = rest >> np.uint64(65 - octave)
             begins = np.flatnonzero(np.concatenate(([True], kind[1:] != kind[:-1])))
             sizes = np.diff(np.append(begins, len(rest)))
