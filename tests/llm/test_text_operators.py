@@ -69,6 +69,7 @@ def test_short_texts_with_many_copies_are_linked(spark):
     rows = [(i, " ".join(notice[: 19 + i % 2])) for i in range(40)]
     got = ngram_join.similarity_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(got) == 40 and {r.component_id for r in got} == {0}
+    assert {r.n_verified_links for r in got} == {1}
 
 
 def test_similar_sets_share_an_index_entry():

@@ -246,8 +246,9 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (unique) and ``text``.  Returns one row per
     document: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
-    (smallest doc_id that links reach, itself included), ``n_links`` (links of
-    its set that were needed to connect the group; 0 without any).  Null and
+    (smallest doc_id that links reach, itself included), ``n_verified_links``
+    (links of its set that were verified to connect the group; not all of its
+    similar texts, as a group needs no comparison of all its pairs).  Null and
     empty texts have no shingles and no links.  Rows with a null ``doc_id``
     keep null components.  Texts of under ``width`` words count as one
     shingle.  Sets are compared by 64-bit hashes.
@@ -303,7 +304,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
     links = saved(links.union(_verified(second, rows, docs, width)), "links-of-texts")
     groups = connected_components(links)
     degree = (
-        links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+        links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_verified_links"))
     )
     return (
         members.join(groups.join(degree, "node", "left"), "node", "left")
@@ -311,7 +312,7 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
             "doc_id",
             F.col("n").alias("n_shingles"),
             F.coalesce("component", "node", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("n_verified_links", F.lit(0)).alias("n_verified_links"),
         )
     )
 
