@@ -168,6 +168,13 @@ def test_mixing(docs, texts):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_without_id_stay(spark):
+    rows = [(i if i < 3 else None, f"word{i} " * 16, "a") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_documents(docs, weights=(1,), share=1.0, most=1).collect()
+    assert sorted(r.text for r in got) == [text for _, text, _ in rows]
+
+
 def test_benchmark_containment(spark, docs, texts):
     items = [(1, " ".join(texts[3].split()[10:40])), (2, "one"), (3, None), (4, "not in any text at all"), (1, texts[3][:0])]
     got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, spark.createDataFrame(items, "item_id int, text string")).collect()}

@@ -140,13 +140,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: each as often as ``taken / size`` says, rounded.
 
     Documents that the mix leaves out go; those it takes twice come twice.
-    ``doc_id`` must name one text.  Documents without words go.
+    ``doc_id`` must name one text; rows without it are told apart by their text
+    and source.  Documents without words go.
     """
+    key = F.coalesce("doc_id", F.xxhash64("text", "source"))
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    plan = mix_sources(docs, **options).where("size > 0").groupBy("doc_id").agg(F.max(copies).alias("copies"))
-    plan = plan.where("copies > 0")
+    plan = mix_sources(docs.select(key.alias("doc_id"), "text", "source"), **options).where("size > 0")
+    plan = plan.groupBy(F.col("doc_id").alias("key")).agg(F.max(copies).alias("copies")).where("copies > 0")
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return docs.join(plan, "doc_id").select(*[docs[c] for c in docs.columns], repeated.alias("again")).drop("again")
+    return docs.join(plan, key == plan["key"]).select(*[docs[c] for c in docs.columns], repeated.alias("again")).drop("again")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
