@@ -72,6 +72,12 @@ def test_short_texts_with_many_copies_are_linked(spark):
     assert {r.n_verified_links for r in got} == {1}
 
 
+def test_repeated_rows_stay_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "x y z"), (3, ""), (None, "u v w")], "doc_id long, text string")
+    got = ngram_join.keep_one_per_group(docs.union(docs)).collect()
+    assert sorted(r.doc_id or 0 for r in got) == [0, 0, 1, 2, 3, 3]
+
+
 def test_similar_sets_share_an_index_entry():
     draw = np.random.default_rng(4)
     for n in list(range(1, 45)) * 20:

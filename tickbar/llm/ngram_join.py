@@ -320,11 +320,21 @@ def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, width: int = 5) -> DataFrame:
     """``docs`` without all but the first document (smallest id) of each group of similar texts.
 
-    Documents without words all stay: they are linked with nothing.  Rows with
-    a null id stay too.
+    Of rows that repeat an id and its text, one stays.  Documents without words
+    all stay: they are linked with nothing.  Rows with a null id stay too.
     """
-    copies = similarity_components(docs, width).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = saved(similarity_components(docs, width), "groups")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(
+        groups.where("n_shingles > 0 and doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+        "repeated-ids",
+    )
+    if repeated.isEmpty():
+        return kept
+    repeated = _small(repeated)
+    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(one_each)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
