@@ -144,6 +144,13 @@ def test_personal_data(spark):
     assert got[2].spans == got[3].spans == "" and got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_long_credentials_are_covered_whole(spark):
+    # A made-up key.
+    text = "password = " + "aB3x" * 100
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.spans == f"secret:0:{len(text)}"
+
+
 def test_token_counts(docs, texts, tmp_path):
     import base64
 

@@ -35,7 +35,7 @@ BASE = {
 CANDIDATES = {
     "number": r"(?:\G|(?<![0-9]))\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}+(?![0-9])",
     "spelled": r"(?i)\b[a-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[a-z0-9-]{1,64}+ ?(?:[\[(]dot[\])]|\.) ?[a-z]{2,10}\b",
-    "secret": r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b\s{0,3}+[=:]\s{0,3}+[\"']?+[A-Za-z0-9_+/-]{12,200}+",
+    "secret": r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b\s{0,3}+[=:]\s{0,3}+[\"']?+[A-Za-z0-9_+/-]{12,}+",
 }
 NAMES = {"number": "phone", "spelled": "email", "secret": "secret"}
 ORDER = [*BASE, "secret"]
