@@ -219,6 +219,11 @@ def test_quality_statistics(docs, texts):
         assert r.base_failed == (len(w) < 50 or 100 * len(again) > 50 * len(w)) and not (r.base_failed and r.kept)
 
 
+def test_vocabulary_counts_words_seen_once(spark):
+    docs = spark.createDataFrame([("alpha beta",)], "text string")
+    assert len(perplexity.fit_model(docs)[0]) == 2
+
+
 def test_url_filters(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     events = [("bad.example", day(3), "add"), ("bad.example", day(5), "remove"), ("bad.example", day(3), "add"), (None, day(1), "add")]

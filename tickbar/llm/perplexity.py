@@ -99,7 +99,7 @@ def fit_model(docs: DataFrame) -> tuple[np.ndarray, ...]:
     vocabulary and by ``TRIGRAMS``, whatever the number of documents.
     """
     texts = docs.select("text")
-    words = texts.mapInArrow(_counted(lambda w: _repeated(w.hashes)), "key long, n long")
+    words = texts.mapInArrow(_counted(lambda w: w.hashes), "key long, n long")
     best = words.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(VOCABULARY - 1)
     vocabulary = np.sort(best.select("key").toArrow()["key"].to_numpy().view(np.uint64))
     counts = saved(
@@ -128,12 +128,6 @@ def fit_model(docs: DataFrame) -> tuple[np.ndarray, ...]:
     return vocabulary, key3, prob3, context3, rest3, key2, prob2, context2, rest2, prob1 / prob1.sum()
 
 
-def _repeated(hashes: np.ndarray) -> np.ndarray:
-    """Occurrences of words used twice or more in a run of texts; only such can be frequent."""
-    _, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
-    return hashes[n[which] > 1]
-
-
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), missing)
