@@ -191,3 +191,27 @@ def test_text_after_json_is_invalid(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = {r[0] for r in rows.where(J.parse(rows.t).isNotNull()).select("i").collect()}
     assert found == {5, 6, 7}
+
+
+def test_merge_reads_and_creates_only_its_days(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.create_partitioned("h", spark.createDataFrame([bar(9, 0, 1.0, T0, day=d) for d in (1, 2, 3)], COLS))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "h").rglob("*.parquet")}
+    plan = PH.stored_days(store, "h", [dt.date(2024, 1, 2)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(partition_date" in plan and "(partition_date" in plan
+    staged = spark.createDataFrame([bar(9, 0, 2.0, T1), bar(9, 5, 1.0, T1, day=9), bar(9, 0, 1.0, T1, day=3)], COLS)
+    assert PH.apply_merge(store, "h", staged) == {"staged": 3, "inserted": 1, "updated": 1, "affected": 3}
+    assert [d.day for d in store.partition_days("h")] == [1, 2, 3, 9]
+    assert sorted((r.partition_date.day, r.close_price) for r in store.read("h").collect()) == [(1, 1.0), (2, 2.0), (3, 1.0), (9, 1.0)]
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "h").rglob("*.parquet")}
+    same = {p.parent.name for p in before.items() & after.items() for p in p[:1]}
+    assert same == {"partition_date=2024-01-01", "partition_date=2024-01-03"}
+    assert PH.apply_merge(store, "h", staged)["affected"] == 0
+
+
+def test_missing_partitions_are_created_before_the_write(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.create_partitioned("h", spark.createDataFrame([bar(9, 0, 1.0, T0)], COLS))
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 5)]
+    assert store.add_partitions("h", days) == days[1:] and store.partition_days("h") == days
+    assert store.add_partitions("h", days) == [] and store.read("h").count() == 1

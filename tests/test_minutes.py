@@ -136,3 +136,25 @@ def test_output_list_fallback(spark):
     df = responses(spark, [(1, "A", SLOT, 1, SLOT, body, None)])
     ex = explode_minutes(df).collect()
     assert [(r["pos"], r["record"]["cls_prc"]) for r in ex] == [(0, "5")]
+
+
+def test_records_keep_their_text(spark):
+    """Nested values and numbers come out as the body writes them, without white space."""
+    from tickbar.sources.landed import explode_listings
+
+    record = '{"b": {"z": 1, "a": [2, 1]}, "n": 70100.0, "e": 1E3, "s": " x\\u00e9 ", "t": true, "o": null, "k": 1, "k": "2"}'
+    want = {"b": '{"z":1,"a":[2,1]}', "n": "70100.0", "s": " xé ", "t": "true", "o": None, "k": "2"}
+    pages = spark.createDataFrame(
+        [(1, f'{{"return_code": 0, "list": [7, {record}, "{{}}", [1], null, {{}}]}}'), (2, '{"list": {"a": 1}}')],
+        "page_id long, body string",
+    ).selectExpr("page_id", "timestamp_ntz'2024-01-02 08:10:00' as fetched_at", "body", "string(null) as error")
+    got = [(r.page_id, r.pos, r.record) for r in explode_listings(pages).collect()]
+    assert [g[:2] for g in got] == [(1, 1), (1, 5)] and got[1][2] == {}
+    assert float(got[0][2].pop("e")) == 1000 and got[0][2] == want
+    for body in (f'{{"output": [{record}]}}', f'{{"stk_min_pole_chart_qry": [], "output": [3, {record}]}}',
+                 f'{{"stk_min_pole_chart_qry": [{record}], "output": [{{}}]}}'):
+        rows = pages.limit(1).selectExpr("page_id as response_id", "'A' as asset_code", "fetched_at as slot", "1 as attempt",
+                                         f"'{body}' as body".replace("\\", "\\\\"), "error")
+        found = explode_minutes(rows).collect()[0].record
+        found.pop("e")
+        assert found == want

@@ -63,3 +63,22 @@ def test_store_tables_outlive_the_store_object(spark, tmp_path):
     third = TableStore(spark, root)
     assert sorted(r["v"] for r in third.read("t").collect()) == [1, 2]
     assert sorted(r["partition_date"].day for r in third.partitions("t").collect()) == [2, 3]
+
+
+def test_every_accepted_master_is_kept(spark, tmp_path):
+    """Two mornings list different assets; a third fetch fails and the schedule keeps the second master."""
+    from tickbar.plans.dimensions import run_asset_master_schedule
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    days = [dt.datetime(2026, 3, d, 8, 10) for d in (3, 4, 5)]
+    page = lambda code: json.dumps({"return_code": 0, "list": [{"code": code, "name": code}]})
+    pages = spark.createDataFrame(
+        [(1, days[0], 1, page("A"), None), (2, days[1], 1, page("B"), None), (3, days[2], 1, None, "timeout")], PAGES
+    )
+    runs = spark.createDataFrame([(i, d) for i, d in enumerate(days, 1)], "run_id bigint, slot timestamp_ntz")
+    runs = runs.selectExpr("run_id", "'scheduled' as run_type", "slot", "slot as started_at", "slot as interval_start")
+    calendar = spark.createDataFrame([(d.date(), 1, "09:00:00") for d in days], "market_date date, is_market_open int, market_open_time string")
+    run_asset_master_schedule(store, runs, calendar, pages, spark.createDataFrame([("A",)], "asset_code string"))
+    versions = {(r.run_id, r.asset_code, r.is_target) for r in store.read("asset_master_versions").collect()}
+    assert versions == {(1, "A", 1), (2, "B", 0)}
+    assert [(r.asset_code, r.updated_at) for r in store.read("asset_master").collect()] == [("B", days[1])]

@@ -126,3 +126,24 @@ def object_records(array_value: Column) -> Column:
         lambda x, i: F.struct(i.alias("pos"), F.try_variant_get(x, "$", "map<string,string>").alias("record")),
     )
     return F.filter(indexed, lambda e: e["record"].isNotNull())
+
+
+def written_records(records: Column, list_text: Column) -> Column:
+    """The records of ``object_records`` with their values as the text writes them.
+
+    ``list_text`` is the JSON text of the same array.  Nested values keep the
+    order of their keys and numbers their digits; white space between tokens is
+    left out.  Of a repeated key the last value counts.
+    """
+    texts = F.from_json(list_text, "array<string>")
+
+    def last_values(members: Column) -> Column:
+        entries = F.map_entries(members)
+        keys = F.map_keys(members)
+        last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(F.map_from_entries(last))
+
+    return F.transform(
+        records,
+        lambda r: F.struct(r["pos"].alias("pos"), last_values(F.from_json(F.get(texts, r["pos"]), "map<string,string>")).alias("record")),
+    )

@@ -129,7 +129,7 @@ def stream_bars(spark: SparkSession, root: str, allowance_minutes: int = 35) ->
         spread_partitions=spark.sparkContext.defaultParallelism,
     )
     q.awaitTermination()
-    return SB.final_bars(spark, f"{work}/changelog")
+    return SB.final_bars(spark, f"{work}/changelog", feed_ended=True)
 
 
 # --------------------------------------------------------------------------- #

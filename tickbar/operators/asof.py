@@ -41,50 +41,3 @@ def latest_at_or_before(
     return joined.withColumn(out, F.when(p.isNotNull(), F.coalesce(same_day, F.col("_before")))).drop(
         "_d", "_times", "_dmax", "_before"
     )
-
-
-def latest_by_key(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: list[str],
-    probe_time: str,
-    event_time: str,
-    values: list[str],
-    tie: list[str] | None = None,
-) -> DataFrame:
-    """Add ``values`` of the latest event with the same keys at or before each probe.
-
-    Ties at the same event time go to the event that sorts last by ``tie``.
-    Probes and events are unioned and ordered per key; ``last(ignorenulls)``
-    over the running frame carries the latest event forward, and events sort
-    before probes at equal times so "at or before" holds.  Each key's window
-    partition holds only that key's probes and events.
-    """
-    tie = tie or []
-    ev = events.select(
-        *keys,
-        F.col(event_time).alias("_at"),
-        F.lit(0).alias("_kind"),
-        *[F.col(t).alias(f"_tie_{i}") for i, t in enumerate(tie)],
-        *[F.col(v).alias(f"_v_{v}") for v in values],
-    ).where(F.col("_at").isNotNull())
-    pr = probes.withColumn("_at", F.col(probe_time)).withColumn("_kind", F.lit(1))
-    for i, t in enumerate(tie):
-        pr = pr.withColumn(f"_tie_{i}", F.lit(None).cast(events.schema[t].dataType))
-    for v in values:
-        pr = pr.withColumn(f"_v_{v}", F.lit(None).cast(events.schema[v].dataType))
-    for c in pr.columns:
-        if c not in ev.columns:
-            ev = ev.withColumn(c, F.lit(None).cast(pr.schema[c].dataType))
-    both = pr.unionByName(ev.select(*pr.columns))
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col("_at"), F.col("_kind"), *[F.col(f"_tie_{i}") for i in range(len(tie))])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    filled = both
-    for v in values:
-        filled = filled.withColumn(v, F.last(F.col(f"_v_{v}"), ignorenulls=True).over(w))
-    return filled.where(F.col("_kind") == 1).drop(
-        "_kind", "_at", *[f"_tie_{i}" for i in range(len(tie))], *[f"_v_{v}" for v in values]
-    )

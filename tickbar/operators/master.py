@@ -7,7 +7,7 @@ membership test joins, against the distinct universe codes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.text import strip
@@ -53,6 +53,20 @@ def listing_records(pages: DataFrame) -> DataFrame:
     return a.select("page_id", "fetched_at", F.inline_outer("prepared")).where(F.col("pos").isNotNull())
 
 
+def listing_intervals(pages: DataFrame) -> DataFrame:
+    """When each listed code had which type: ``asset_code``, ``asset_type``, ``valid_from``, ``valid_to``.
+
+    The last record of a fetch counts.  Fetches that repeat the type extend its
+    interval, so a code has one row until it changes.  The end is exclusive and
+    null for the latest type.
+    """
+    fetched = listing_records(pages).groupBy("asset_code", "fetched_at").agg(F.max_by("asset_type", F.struct("pos", "page_id")).alias("asset_type"))
+    by_time = Window.partitionBy("asset_code").orderBy("fetched_at")
+    changes = fetched.where(F.col("asset_code").isNotNull()).withColumn("_before", F.struct(F.lag("asset_type").over(by_time).alias("t"), F.row_number().over(by_time).alias("k")))
+    changes = changes.where((F.col("_before.k") == 1) | ~F.col("asset_type").eqNullSafe(F.col("_before.t")))
+    return changes.select("asset_code", "asset_type", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_time).alias("valid_to"))
+
+
 def latest_listing_types(pages: DataFrame) -> DataFrame:
     """Per code, the type of its latest listing record (latest fetch, then highest position)."""
     rec = listing_records(pages)

@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.text import strip
-from tickbar.operators.asof import latest_by_key
 from tickbar.operators.bars import BAR_COLUMNS, chosen_outcomes
 from tickbar.operators.cleaning import clean_universe
 from tickbar.operators.gates import allowed_collection_slots
-from tickbar.operators.master import listing_records, refreshes
+from tickbar.operators.master import listing_intervals, refreshes
 from tickbar.operators.reports import collection_summary, error_samples
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 from tickbar.functions.times import wall_literal
@@ -36,18 +35,27 @@ def gated_responses(
     return responses.join(slots, "slot", "left_semi")
 
 
-def target_outcomes(
-    outcomes: DataFrame, pages: DataFrame, universe: DataFrame
-) -> DataFrame:
-    """Outcomes of target assets: trimmed code in the universe and listed at or before the slot.
+def target_types(pages: DataFrame, universe: DataFrame) -> DataFrame:
+    """Listing intervals of the target universe: small rows that say who is a target when, and its type."""
+    intervals = listing_intervals(pages).join(clean_universe(universe), "asset_code", "left_semi")
+    return intervals.withColumnRenamed("asset_code", "_code").where(F.col("asset_type").isNotNull())
 
-    ``asset_type`` comes from the latest listing record at or before the slot.
-    """
-    oc = outcomes.withColumn("asset_code", strip(F.col("asset_code")))
-    oc = oc.join(clean_universe(universe), "asset_code", "left_semi")
-    listed = listing_records(pages).select("asset_code", "fetched_at", "pos", "asset_type")
-    oc = latest_by_key(oc, listed, ["asset_code"], "slot", "fetched_at", ["asset_type"], tie=["pos"])
-    return oc.where(F.col("asset_type").isNotNull())
+
+def _valid_at_slot(code: Column) -> Column:
+    return (code == F.col("_code")) & (F.col("slot") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("slot") < F.col("valid_to"))
+    )
+
+
+def target_responses(responses: DataFrame, types: DataFrame) -> DataFrame:
+    """Responses of the assets that are targets at their slot; the others are dropped unparsed."""
+    return responses.join(types, _valid_at_slot(strip(F.col("asset_code"))), "left_semi")
+
+
+def target_outcomes(outcomes: DataFrame, types: DataFrame) -> DataFrame:
+    """Outcomes of target assets, by trimmed code, with the ``asset_type`` they had at the slot."""
+    outcomes = outcomes.withColumn("asset_code", strip(F.col("asset_code")))
+    return outcomes.join(types, _valid_at_slot(F.col("asset_code"))).drop("_code", "valid_from", "valid_to")
 
 
 def stage_rows(outcomes: DataFrame, as_of) -> DataFrame:
@@ -76,8 +84,9 @@ def collect_bars(
     spec: MarketSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Up to seven trailing bars for every allowed slot and target asset."""
-    outcomes = target_outcomes(chosen_outcomes(gated_responses(responses, calendar, pages, spec), spec), pages, universe)
-    return stage_rows(outcomes, as_of)
+    types = target_types(pages, universe)
+    wanted = target_responses(gated_responses(responses, calendar, pages, spec), types)
+    return stage_rows(target_outcomes(chosen_outcomes(wanted, spec), types), as_of)
 
 
 def bar_revisions(stage: DataFrame) -> DataFrame:
@@ -120,7 +129,7 @@ def run_collection(store, responses, calendar, pages, universe, as_of, spec: Mar
         log.info("collection totals: %s", totals.asDict() if totals else {})
     if store.exists("error_samples"):
         log.info("error samples kept: %d", store.read("error_samples").count())
-    stage = stage_rows(target_outcomes(outcomes, pages, universe), as_of)
+    stage = stage_rows(target_outcomes(outcomes, target_types(pages, universe)), as_of)
     if not store.replace_or_keep(stage_name, stage):
         log.warning("no bars collected; the stored stage is kept")
     return store.read(stage_name) if store.exists(stage_name) else stage.limit(0)

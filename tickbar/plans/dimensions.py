@@ -82,19 +82,21 @@ def run_asset_master_schedule(
 ) -> DataFrame:
     """Replay the daily refresh: log every gate decision, keep each accepted snapshot.
 
-    The stored master ends as the last accepted run's snapshot.
+    ``<name>_versions`` holds the master of every accepted run, one partition
+    each, and the stored master shows the latest of them.
     """
     decisions, snapshots = schedule_master_snapshots(runs, calendar, pages, universe, spec)
     count = store.write_report(f"{name}_decisions", decisions)
     log.info("asset master gate: %d runs judged; see %s_decisions", count, name)
     kept = store.materialize(snapshots)
     last = kept.agg(F.max_by("run_id", F.struct("updated_at", "run_id")).alias("run_id"))
-    final = kept.join(last, "run_id", "left_semi").select(
+    masters = kept.select(
         "asset_type", "asset_code", "asset_name", F.lit(1).alias("is_tradable"), "is_target",
-        F.col("updated_at").alias("created_at"), "updated_at",
+        F.col("updated_at").alias("created_at"), "updated_at", "run_id",
     )
     try:
-        store.replace(name, final)
+        versions = store.replace(f"{name}_versions", masters, partition_by=["run_id"])
+        store.replace(name, versions.join(last, "run_id", "left_semi").drop("run_id"))
     except EmptySnapshotError:
         log.warning("no accepted asset-master snapshot; the stored master stays")
     return kept

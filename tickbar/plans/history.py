@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbar.operators.bars import resample_ohlcv
 from tickbar.operators.cleaning import with_partitions
-from tickbar.operators.keyed import BAR_KEY, HISTORY_COLUMNS, OHLCV, merge_rows, missing_partitions
+from tickbar.operators.keyed import BAR_KEY, HISTORY_COLUMNS, OHLCV, merge_rows
 from tickbar.operators.master import latest_listing_types
 from tickbar.spec import DEFAULT_SPEC, MarketSpec
 from tickbar.sources.lake import path_exists
@@ -75,21 +75,41 @@ def replay_counts(history: DataFrame, stage: DataFrame, order: list[str] = ["slo
     ).withColumn("affected", F.col("inserted") + 2 * F.col("updated"))
 
 
-def first_versions(store, name: str, keys: DataFrame) -> DataFrame:
+def stored_days(store, name: str, days: list) -> DataFrame:
+    """The stored history of ``days`` alone; the other day partitions are not read.
+
+    A bar's day follows from its label, so these are all rows that bars of the
+    days can meet.
+    """
+    return store.read(name).where(F.col("partition_date").isin(days)).select(*HISTORY_COLUMNS)
+
+
+def staged_days(stage: DataFrame) -> list:
+    """Days of the staged bars, sorted."""
+    return day_values(stage.select(F.to_date("market_time").alias("day")), "day")
+
+
+def first_versions(store, name: str, stored: DataFrame, keys: DataFrame, days: list) -> DataFrame:
     """The rows that ``keys`` had before any batch of a stream changed them.
 
-    They are kept beside the history when a key changes for the first time; a
-    key that the history lacked is kept as such.  Rows already kept stay, so a
-    repeated batch finds the same.
+    They are kept by day beside the history when a key changes for the first
+    time; a key that the history lacked is kept as such.  Rows already kept
+    stay, so a repeated batch finds the same.  ``stored`` is the history of
+    ``days``, which are the days of the keys.
     """
     path = store.path(f"{name}_first_versions")
-    stored = store.read(name).select(*HISTORY_COLUMNS).withColumn("_stored", F.lit(True))
-    new = keys.join(stored, BAR_KEY, "left")
+
+    def kept() -> DataFrame:
+        return store.spark.read.parquet(path).where(F.col("day").isin(days))
+
+    new = keys.join(stored.withColumn("_stored", F.lit(True)), BAR_KEY, "left")
     if path_exists(store.spark, path):
-        new = new.join(store.spark.read.parquet(path).select(*BAR_KEY), BAR_KEY, "left_anti")
-    store.materialize(new).write.mode("append").parquet(path)
-    kept = store.spark.read.parquet(path).where("_stored")
-    return kept.join(keys, BAR_KEY, "left_semi").select(*HISTORY_COLUMNS)
+        new = new.join(kept().select(*BAR_KEY), BAR_KEY, "left_anti")
+    new = store.materialize(new.withColumn("day", F.to_date("market_time")))
+    new.write.mode("append").partitionBy("day").parquet(path)
+    if not path_exists(store.spark, path) or new.isEmpty() and not kept().take(1):
+        return stored.limit(0)
+    return kept().where("_stored").join(keys, BAR_KEY, "left_semi").select(*HISTORY_COLUMNS)
 
 
 def apply_merge(
@@ -97,47 +117,35 @@ def apply_merge(
 ) -> dict:
     """Merge ``staged`` into the stored history, rewriting only the days that change.
 
-    1. The merge's changed rows (inserts and updates) are computed and kept in
-       the run's scratch folder; they are few compared with the history.
-    2. Counts come from that copy, before anything is written.
-    3. Touched days are the new days of changed rows and the stored days of
-       their keys.  Those partitions alone are read again (partition pruning),
-       merged with the staged rows of changed keys, and overwritten; a day left
-       empty by rows that moved is dropped.  Other days are never read twice
-       or rewritten.
+    1. The day partitions of the staged bars are read and merged; no other
+       partition is opened, so a merge of one slot costs one day of history.
+    2. Counts come from the merged copy, before anything is written.
+    3. Day partitions that the table lacks are created.
+    4. Days with an insert or update are overwritten.
 
     With ``from_first_versions`` changed keys are merged with the rows they had
     before the first such merge, so several merges end as one merge of the last
     staged values would.
     """
-    history = store.read(name)
     staged = store.materialize(staged)
-    merged = merge_rows(history, staged, keep_first_created_at=keep_first_created_at)
-    changed = store.materialize(merged.where(F.col("action") != "unchanged"))
-    staged_rows = staged.count()
-    counts = {
-        "staged": staged_rows,
-        "inserted": changed.where(F.col("action") == "insert").count(),
-        "updated": changed.where(F.col("action") == "update").count(),
-    }
+    stored = stored_days(store, name, day_values(staged))
+    merged = store.materialize(merge_rows(stored, staged, keep_first_created_at=keep_first_created_at))
+    per_day = merged.groupBy("partition_date", "action").count().collect()
+    counts = {"staged": staged.count()}
+    for action, total in (("insert", "inserted"), ("update", "updated")):
+        counts[total] = sum(r["count"] for r in per_day if r["action"] == action)
     counts["affected"] = counts["inserted"] + 2 * counts["updated"]
-    created = [r["partition_name"] for r in missing_partitions(changed.where(F.col("action") == "insert"), history).collect()]
-    changed_keys = changed.select(*BAR_KEY).distinct()
-    old_days = history.join(changed_keys, BAR_KEY, "left_semi").select("partition_date")
-    touched = day_values(changed.select("partition_date").unionByName(old_days))
+    touched = sorted({r["partition_date"] for r in per_day if r["action"] != "unchanged"})
+    created = store.add_partitions(name, touched)
     log.info("merge into %s: %s; new day partitions %s; rewriting %d days", name, counts, created, len(touched))
     if touched:
-        part = history.where(F.col("partition_date").isin(touched)).select(*HISTORY_COLUMNS)
+        rows = merged.where(F.col("partition_date").isin(touched))
         if from_first_versions:
-            first = first_versions(store, name, changed_keys)
-            part = part.join(changed_keys, BAR_KEY, "left_anti").select(*HISTORY_COLUMNS).unionByName(first)
-        rows = merge_rows(
-            part, staged.join(changed_keys, BAR_KEY, "left_semi"), keep_first_created_at=keep_first_created_at
-        ).select(*HISTORY_COLUMNS)
-        rows = store.materialize(rows)
+            keys = merged.where("action <> 'unchanged'").select(*BAR_KEY).distinct()
+            first = first_versions(store, name, stored, keys, touched)
+            others = stored_days(store, name, touched).join(keys, BAR_KEY, "left_anti").select(*HISTORY_COLUMNS)
+            rows = merge_rows(
+                others.unionByName(first), staged.join(keys, BAR_KEY, "left_semi"), keep_first_created_at=keep_first_created_at
+            )
         store.overwrite_partitions(name, rows)
-        kept = set(day_values(rows))
-        emptied = [d for d in touched if d not in kept]
-        if emptied:
-            store.drop_partitions(name, emptied)
     return counts

@@ -10,7 +10,7 @@ from tickbar.operators.gates import schedule_decisions
 from tickbar.operators.grid import with_slot
 from tickbar.operators.keyed import HISTORY_COLUMNS
 from tickbar.operators.master import refreshes
-from tickbar.plans.history import apply_merge, latest_staged, replay_counts
+from tickbar.plans.history import apply_merge, latest_staged, replay_counts, staged_days, stored_days
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def run_intraday_schedule(
     allowed = decisions.where("ohlcv_allowed").select("run_id", "slot", "started_at")
     stage = store.materialize(collected.join(allowed, "slot"))
     order = ["started_at", "run_id"]
-    merges = store.write_report("merge_counts", replay_counts(store.read(name), stage, order))
+    merges = store.write_report("merge_counts", replay_counts(stored_days(store, name, staged_days(stage)), stage, order))
     log.info("%d runs judged, %d merged; see schedule_decisions and merge_counts", judged, merges)
     apply_merge(store, name, latest_staged(stage, order))
     return store.read(name).select(*HISTORY_COLUMNS)

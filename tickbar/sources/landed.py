@@ -60,6 +60,13 @@ def minute_list(v: Column) -> Column:
     return F.when(~J.is_empty_like(first), first).when(~J.is_empty_like(second), second)
 
 
+def minute_list_text(v: Column, body: Column) -> Column:
+    """The list that ``minute_list`` chooses, as the body writes it."""
+    texts = F.from_json(body, ", ".join(f"{k} string" for k in MINUTE_LIST_KEYS))
+    first, second = (J.member(v, k) for k in MINUTE_LIST_KEYS)
+    return F.when(~J.is_empty_like(first), texts[MINUTE_LIST_KEYS[0]]).when(~J.is_empty_like(second), texts[MINUTE_LIST_KEYS[1]])
+
+
 def with_minute_records(validated: DataFrame) -> DataFrame:
     """Add ``records``: the object records of each usable response (else empty)."""
     recs = F.when(F.col("ok"), J.object_records(minute_list(F.col("_json"))))
@@ -69,6 +76,7 @@ def with_minute_records(validated: DataFrame) -> DataFrame:
 def explode_minutes(responses: DataFrame) -> DataFrame:
     """One row per JSON-object record of each usable minute-chart response."""
     recs = with_minute_records(with_validation(responses))
+    recs = recs.withColumn("records", J.written_records(F.col("records"), minute_list_text(F.col("_json"), F.col("body"))))
     return recs.select(
         "response_id", "asset_code", "slot", "attempt", F.inline_outer("records")
     ).where(F.col("pos").isNotNull()).select("response_id", "asset_code", "slot", "attempt", "pos", "record")
@@ -85,6 +93,8 @@ def with_listing_records(pages: DataFrame) -> DataFrame:
 def explode_listings(pages: DataFrame) -> DataFrame:
     """One row per JSON-object record in the list of each usable listing page."""
     recs = with_listing_records(pages).where("ok")
+    text = F.from_json("body", f"{LISTING_LIST_KEY} string")[LISTING_LIST_KEY]
+    recs = recs.withColumn("records", J.written_records(F.col("records"), text))
     return recs.select("page_id", "fetched_at", F.inline_outer("records")).where(F.col("pos").isNotNull()).select(
         "page_id", "fetched_at", "pos", "record"
     )

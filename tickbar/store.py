@@ -9,6 +9,7 @@ from the scratch copy.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 import re
@@ -127,6 +128,20 @@ class TableStore:
     def partitions(self, name: str) -> DataFrame:
         return self.read(name).select("partition_date").distinct()
 
+    def partition_days(self, name: str) -> list[dt.date]:
+        """Days of the table's partitions, from the catalog; no data is read."""
+        self._attach(name)
+        names = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.table(name)}").collect()]
+        return sorted(dt.date.fromisoformat(d) for d in names if d[:1].isdigit())
+
+    def add_partitions(self, name: str, dates: list) -> list[dt.date]:
+        """Create the day partitions that the table lacks, and return their days."""
+        missing = sorted(set(dates) - set(self.partition_days(name))) if dates else []
+        if missing:
+            parts = " ".join(f"PARTITION (partition_date = DATE'{d.isoformat()}')" for d in missing)
+            self.spark.sql(f"ALTER TABLE {self.table(name)} ADD IF NOT EXISTS {parts}")
+        return missing
+
     def overwrite_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace exactly the partitions present in ``rows``; others stay untouched.
 
