@@ -220,8 +220,9 @@ def test_quality_statistics(docs, texts):
 
 
 def test_vocabulary_counts_words_seen_once(spark):
-    docs = spark.createDataFrame([("alpha beta",)], "text string")
-    assert len(perplexity.fit_model(docs)[0]) == 2
+    docs = spark.createDataFrame([("alpha beta", "en")], "text string, lang string")
+    # The third entry stands for unknown words.
+    assert len(perplexity.fit_model(docs)[0].vocabulary) == 3
 
 
 def test_url_filters(spark):
