@@ -21,6 +21,11 @@ from tickbar.llm.tables import read_table
 from tickbar.llm.text import Words, slices
 
 
+#: Words that are walked one by one, at most, when the longest has more bytes left than ``LONG_REST``.
+FEW_WORDS = 16
+LONG_REST = 2000
+
+
 def read_ranks(path: str) -> list[bytes]:
     """Pieces of a rank file: a base64 piece and its number on each line."""
     with open(path, "rb") as lines:
@@ -55,6 +60,16 @@ def build_automaton(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return keys, np.array([edges[k] for k in keys.tolist()], np.int32), np.array(fail, np.int32), np.array(popped, np.int32)
 
 
+def _walk(rest: bytes, state: int, count: int, edges: dict[int, int], fail: list[int], popped: list[int]) -> tuple[int, int]:
+    """State and count of one word after more of its bytes."""
+    for byte in rest:
+        while (key := state * 256 + byte) not in edges:
+            count += popped[state]
+            state = fail[state]
+        state = edges[key]
+    return state, count
+
+
 def count_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton) -> np.ndarray:
     """Pieces of each word ``data[start:end]`` with a space before it, all words at once."""
     keys, targets, fail, popped = automaton
@@ -64,6 +79,12 @@ def count_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, automat
     count = np.zeros(len(starts), np.int64)
     for k in range(int(sizes[0]) + 1 if len(sizes) else 0):
         active = int(np.searchsorted(-sizes, -k, "right"))
+        if 0 < k and active <= FEW_WORDS and sizes[0] - k > LONG_REST:
+            edges = dict(zip(keys.tolist(), targets.tolist()))
+            for w in range(active):
+                rest = data[starts[w] + k - 1 : starts[w] + sizes[w]].tobytes()
+                state[w], count[w] = _walk(rest, int(state[w]), int(count[w]), edges, fail.tolist(), popped.tolist())
+            break
         byte = data[starts[:active] + k - 1].astype(np.int64) if k else np.full(active, 32, np.int64)
         open_ = np.arange(active)
         while len(open_):
