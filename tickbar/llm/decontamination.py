@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickbar.llm.tables import read_table, saved
+from tickbar.llm.tables import keyed_rows, read_table, saved
 
 #: Share of an item's shingles, in percent, that a document must have.
 CONTAINED_FROM = 80
@@ -86,6 +86,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item."""
-    leaks = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(_small(saved(leaks, "leaks")), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that contain an item.
+
+    Rows without an id are searched too and go like any other; columns besides
+    ``doc_id`` and ``text`` may have any name.
+    """
+    rows = keyed_rows(docs)
+    leaks = contained_items(rows.select("doc_id", "text"), items).select("doc_id").distinct()
+    return rows.join(_small(saved(leaks, "leaks")), "doc_id", "left_anti").select("row.*")

@@ -147,8 +147,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     plan = mix_sources(docs.select(key.alias("doc_id"), "text", "source"), **options).where("size > 0")
     plan = plan.groupBy(F.col("doc_id").alias("key")).agg(F.max(copies).alias("copies")).where("copies > 0")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return docs.join(plan, key == plan["key"]).select(*[docs[c] for c in docs.columns], repeated.alias("again")).drop("again")
+    # Whole rows in one column: columns of any name pass through.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    return rows.join(plan, "key").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,9 +90,11 @@ def sharded_documents(docs: DataFrame, shards: int = 24, seed: int = 11) -> Data
     places = shard_documents(docs, shards, seed).withColumn("copy", number)
     text = F.coalesce("text", F.lit("")).cast("binary")
     copies = Window.partitionBy("doc_id", F.crc32(text)).orderBy(F.octet_length(text))
-    rows = docs.withColumn("_copy", F.row_number().over(copies)).withColumn("_crc32", F.crc32(text))
-    same = F.expr("d.doc_id <=> p.doc_id and d._crc32 = p.text_crc32 and d._copy = p.copy")
-    return rows.alias("d").join(places.alias("p"), same).select(*[f"d.{c}" for c in docs.columns], "shard", "slot")
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), "doc_id", F.crc32(text).alias("text_crc32"), F.row_number().over(copies).alias("copy")
+    )
+    same = F.expr("d.doc_id <=> p.doc_id and d.text_crc32 = p.text_crc32 and d.copy = p.copy")
+    return rows.alias("d").join(places.alias("p"), same).select("row.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

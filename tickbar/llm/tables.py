@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbar.session import run_folder
 
@@ -24,3 +25,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with whole rows in ``row``, beside ``doc_id`` and ``text``, so that no name can clash.
+
+    Rows without an id get one made from their text: equal texts share it.
+    """
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc_id"), "text")

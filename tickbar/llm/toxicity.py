@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbar.llm.tables import read_table
+from tickbar.llm.tables import keyed_rows, read_table
 from tickbar.llm.text import LETTERS, Words, mix, slices
 
 #: Hash slots for terms, and how many of them the model uses.
@@ -202,6 +202,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that ``score_toxicity`` predicts as toxic."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that ``score_toxicity`` predicts as toxic.
+
+    Rows without an id are judged by their text and go like any other; columns
+    besides ``doc_id`` and ``text`` may have any name.
+    """
+    rows = keyed_rows(docs)
+    toxic = score_toxicity(rows.select("doc_id", "text"), labels).where("predicted = 1").select("doc_id").distinct()
+    return rows.join(toxic, "doc_id", "left_anti").select("row.*")
