@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tickbar.llm.tables import read_table, saved
 #: Token pairs whose counts are broadcast, at most (17 bytes each).
 FREQUENT_PAIRS = 1 << 19
 #: Pieces that a task remembers, at most, and characters of texts it works on at a time.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 SLICE_CHARS = 1 << 20
 _SPACE = "▁"
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
@@ -60,29 +61,16 @@ class TokenizerPair:
         """Pieces that both tokenizers encode on their own; a space stood between them."""
         return self._cut.split(text) if self._cut else [text]
 
-    def encode(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Tokens of each piece with a space before it; none where they do not spell it."""
-        first = self._a.encode_batch([" " + p for p in pieces], add_special_tokens=False)
-        for piece, a, b in zip(pieces, first, self._b.encode(pieces, num_threads=1)):
-            spelled = (" " + piece).encode()
-            same = b"".join(map(self.bytes_a.__getitem__, a.ids)) == spelled == b"".join(map(self.bytes_b.__getitem__, b))
-            yield (a.ids, b) if same else ([], [])
-
-    def groups(self, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]]:
-        """Smallest runs of tokens of A and B that spell the same bytes."""
-        found, i, j, k, m = [], 0, 0, 0, 0
-        end_a = end_b = 0
-        while k < len(a) or m < len(b):
-            if end_a <= end_b:
-                end_a += len(self.bytes_a[a[k]])
-                k += 1
-            else:
-                end_b += len(self.bytes_b[b[m]])
-                m += 1
-            if end_a == end_b:
-                found.append((a[i:k], b[j:m]))
-                i, j = k, m
-        return found
+    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Tokens of A and of B of each piece with a space before it; none where they do not spell it."""
+        spelled = [" " + p for p in pieces]
+        a = [e.ids for e in self._a.encode_batch_fast(spelled, add_special_tokens=False)]
+        b = self._b.encode(pieces, num_threads=1)
+        for k, text in enumerate(spelled):
+            text = text.encode()
+            if not b"".join(map(self.bytes_a.__getitem__, a[k])) == text == b"".join(map(self.bytes_b.__getitem__, b[k])):
+                a[k], b[k] = [], []
+        return a, b
 
 
 def _byte_letters() -> dict[str, int]:
@@ -93,25 +81,56 @@ def _byte_letters() -> dict[str, int]:
 
 
 class _Pieces:
-    """Aligned pieces that a task remembers, by number."""
+    """Aligned pieces that a task remembers, by number.
+
+    ``spelled`` writes the groups of a piece as ``a1,a2|b1;`` and so on.
+    """
 
     def __init__(self, pair: TokenizerPair):
         self._pair = pair
+        self._sizes = [np.array([len(t[i]) if i in known else 0 for i in range(max(known) + 1)]) for t, known in (
+            (pair.bytes_a, pair.bytes_a.keys()), (pair.bytes_b, range(len(pair.bytes_b))))]
+        # Each token number with the sign that follows it: in a run, at the end of A's, at the end of B's.
+        self._names = [f"{i}{sign}" for i in range(max(map(len, self._sizes))) for sign in ",|;"]
         self.numbers: dict[str, int] = {}
         self.spelled: list[str] = []
         self._measures = array("q")
         self._links, self._ends = array("q"), array("q", [0])
 
     def add(self, pieces: list[str]) -> None:
-        for piece, (a, b) in zip(pieces, self._pair.encode(pieces)):
-            groups = self._pair.groups(a, b)
-            self.numbers[piece] = len(self.spelled)
-            self.spelled.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            before = len(self._links)
-            for x, y in groups:
-                self._links.extend(i << 32 | j for i in x for j in y)
-            self._ends.append(len(self._links))
-            self._measures.extend((len(a), len(b), len(groups), len(self._links) - before))
+        """Encode and align new pieces, all at once: end to end, tokens of both end wherever a piece does."""
+        if not pieces:
+            return
+        lists = self._pair.encode(pieces)
+        counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in lists]
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip(lists, counts))
+        ends = [np.cumsum(size[t]) for size, t in zip(self._sizes, (a, b))]
+        both = np.intersect1d(*ends, assume_unique=True)
+        group_a, group_b = (np.searchsorted(both, e) for e in ends)
+        in_a, in_b = (np.bincount(g, minlength=len(both)) for g in (group_a, group_b))
+
+        last_of_b = np.concatenate(([0], np.cumsum(in_b)))
+        partners, width = _gather(b, last_of_b, group_a)
+        links = np.repeat(a << 32, width) | partners
+
+        # Where the groups, tokens and links of each piece end.
+        tokens = [np.concatenate(([0], np.cumsum(n))) for n in counts]
+        groups = np.concatenate(([0], np.cumsum(in_a)))
+        groups = np.searchsorted(groups, tokens[0])
+        link_ends = np.concatenate(([0], np.cumsum(width)))[tokens[0]]
+
+        side = np.concatenate((2 * group_a, 2 * group_b + 1))
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        final = np.append(side[1:] != side[:-1], True)[: len(side)]
+        names = list(map(self._names.__getitem__, (3 * np.concatenate((a, b))[order] + final * (1 + side % 2)).tolist()))
+        where = (tokens[0] + tokens[1]).tolist()
+
+        self.numbers.update(zip(pieces, range(len(self.spelled), len(self.spelled) + len(pieces))))
+        self.spelled += ["".join(names[i:j]) for i, j in zip(where, where[1:])]
+        self._measures.frombytes(np.stack((*counts, np.diff(groups), np.diff(link_ends)), axis=1).astype(np.int64).tobytes())
+        self._ends.frombytes((link_ends[1:] + len(self._links)).astype(np.int64).tobytes())
+        self._links.frombytes(links.tobytes())
 
     def measures(self) -> np.ndarray:
         return np.array(self._measures, np.int64).reshape(-1, 4)
@@ -147,7 +166,7 @@ def _aligned(models):
                 every = pieces.measures()
                 measures = [every[n].sum(axis=0) if every[n, 0].all() else np.zeros(4, np.int64) for n in numbers]
                 digests = [
-                    sha256(";".join(map(pieces.spelled.__getitem__, n)).encode()).hexdigest() if m[0] else ""
+                    sha256("".join(map(pieces.spelled.__getitem__, n))[:-1].encode()).hexdigest() if m[0] else ""
                     for n, m in zip(numbers, measures)
                 ]
                 values, ends = pieces.links()
