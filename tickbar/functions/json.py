@@ -128,22 +128,21 @@ def object_records(array_value: Column) -> Column:
     return F.filter(indexed, lambda e: e["record"].isNotNull())
 
 
-def written_records(records: Column, list_text: Column) -> Column:
-    """The records of ``object_records`` with their values as the text writes them.
+def written_objects(array_value: Column, list_text: Column) -> Column:
+    """The JSON-object elements of an array value as the text writes them, with 0-based positions.
 
-    ``list_text`` is the JSON text of the same array.  Nested values keep the
-    order of their keys and numbers their digits; white space between tokens is
-    left out.  Of a repeated key the last value counts.
+    ``list_text`` is the JSON text of the same array.  Returns
+    ``array<struct<pos:int, text:string>>``; other elements are dropped but
+    still counted in ``pos``.
     """
-    texts = F.from_json(list_text, "array<string>")
+    flags = F.transform(as_array(array_value), is_object)
+    both = F.arrays_zip(F.from_json(list_text, "array<string>").alias("text"), flags.alias("is_object"))
+    indexed = F.transform(both, lambda e, i: F.struct(i.alias("pos"), e["text"].alias("text"), e["is_object"].alias("is_object")))
+    return F.transform(F.filter(indexed, lambda e: e["is_object"]), lambda e: F.struct(e["pos"].alias("pos"), e["text"].alias("text")))
 
-    def last_values(members: Column) -> Column:
-        entries = F.map_entries(members)
-        keys = F.map_keys(members)
-        last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(F.map_from_entries(last))
 
-    return F.transform(
-        records,
-        lambda r: F.struct(r["pos"].alias("pos"), last_values(F.from_json(F.get(texts, r["pos"]), "map<string,string>")).alias("record")),
-    )
+def last_values(members: Column) -> Column:
+    """A parsed map without repeated keys: of each the last value counts."""
+    keys = F.map_keys(members)
+    last = F.filter(F.map_entries(members), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(F.map_from_entries(last))

@@ -73,13 +73,22 @@ def with_minute_records(validated: DataFrame) -> DataFrame:
     return validated.withColumn("records", F.coalesce(recs, F.array()))
 
 
+def _exploded(df: DataFrame, objects: Column, columns: list[str]) -> DataFrame:
+    """One row per object of each row: ``pos`` and ``record``, a map of its values.
+
+    Nested values keep the order of their keys and numbers their digits; white
+    space between tokens is left out.
+    """
+    rows = df.select(*columns, F.inline_outer(objects)).where(F.col("pos").isNotNull())
+    rows = rows.withColumn("record", F.from_json("text", "map<string,string>"))
+    return rows.select(*columns, "pos", J.last_values(F.col("record")).alias("record"))
+
+
 def explode_minutes(responses: DataFrame) -> DataFrame:
     """One row per JSON-object record of each usable minute-chart response."""
-    recs = with_minute_records(with_validation(responses))
-    recs = recs.withColumn("records", J.written_records(F.col("records"), minute_list_text(F.col("_json"), F.col("body"))))
-    return recs.select(
-        "response_id", "asset_code", "slot", "attempt", F.inline_outer("records")
-    ).where(F.col("pos").isNotNull()).select("response_id", "asset_code", "slot", "attempt", "pos", "record")
+    v = F.col("_json")
+    objects = F.when(F.col("ok"), J.written_objects(minute_list(v), minute_list_text(v, F.col("body"))))
+    return _exploded(with_validation(responses), objects, ["response_id", "asset_code", "slot", "attempt"])
 
 
 def with_listing_records(pages: DataFrame) -> DataFrame:
@@ -92,9 +101,6 @@ def with_listing_records(pages: DataFrame) -> DataFrame:
 
 def explode_listings(pages: DataFrame) -> DataFrame:
     """One row per JSON-object record in the list of each usable listing page."""
-    recs = with_listing_records(pages).where("ok")
     text = F.from_json("body", f"{LISTING_LIST_KEY} string")[LISTING_LIST_KEY]
-    recs = recs.withColumn("records", J.written_records(F.col("records"), text))
-    return recs.select("page_id", "fetched_at", F.inline_outer("records")).where(F.col("pos").isNotNull()).select(
-        "page_id", "fetched_at", "pos", "record"
-    )
+    objects = F.when(F.col("ok"), J.written_objects(J.member(F.col("_json"), LISTING_LIST_KEY), text))
+    return _exploded(with_validation(pages), objects, ["page_id", "fetched_at"])
