@@ -21,13 +21,15 @@ def ensure_json_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session; only when nothing is configured (local runs and
-    tests) is a fresh local folder created and registered.
+    Read from the session.  Where nothing is configured, a local run gets a
+    fresh local folder; a cluster, whose machines could not share one, an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         if not root:
             root = tempfile.mkdtemp(prefix="tickbar-")
         sc.setCheckpointDir(root)
