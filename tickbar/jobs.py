@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbar.operators import bars as B
 from tickbar.operators import backfill as BF
+from tickbar.operators import backtest as BT
 from tickbar.operators import cleaning as C
+from tickbar.operators import forecast as FC
 from tickbar.operators import gates as G
 from tickbar.operators import grid
 from tickbar.operators import keyed as K
 from tickbar.operators import listing as LS
 from tickbar.operators import master as M
 from tickbar.operators import performance as PF
+from tickbar.operators import positions as PO
 from tickbar.operators import quality as Q
 from tickbar.operators import reconcile as RC
 from tickbar.operators import reports as R
@@ -31,6 +34,7 @@ from tickbar.operators import signals as SG
 from tickbar.plans import collection as PC
 from tickbar.plans import dimensions as PD
 from tickbar.plans import history as PH
+from tickbar.plans import repair as PR
 from tickbar.plans import warehouse as PW
 from tickbar.session import run_folder
 from tickbar.sources import entities as E
@@ -361,6 +365,30 @@ def band_signals(spark: SparkSession, root: str, window: int = 20, width: float
     return SG.band_signals(_t(spark, root, "bar_history"), window, width)
 
 
+def backtest_signals(spark: SparkSession, root: str, window: int = 20, width: float = 2.0) -> DataFrame:
+    """Round trips of the band strategy over the whole bar history."""
+    return BT.backtest_signals(_t(spark, root, "bar_history"), window, width)
+
+
+def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
+    """The range that should hold each bar's close half an hour later."""
+    return FC.forecast_bands(_t(spark, root, "bar_history"))
+
+
+def match_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Closed and open positions of the strategy's trades, first in, first out."""
+    return PO.match_trades(_t(spark, root, "trades"))
+
+
+def repair_history(spark: SparkSession, root: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
+    """The bar history with its broken bars refilled from the feeds, as stored."""
+    return PR.repair_history(
+        TableStore(spark), "bar_history", _t(spark, root, "bar_history"), _t(spark, root, "minute_responses"),
+        _t(spark, root, "market_calendar"), _t(spark, root, "listing_pages"), _t(spark, root, "universe_codes"),
+        _t(spark, root, "minute_quotes"), as_of,
+    )
+
+
 def dq_nulls(spark: SparkSession, root: str) -> DataFrame:
     return Q.dq_nulls(_t(spark, root, "bar_history"))
 

@@ -19,6 +19,8 @@ def clean_trades(trades: DataFrame) -> DataFrame:
     return (
         trades.dropDuplicates(["trade_id"])
         .select(
+            "trade_id",
+            "traded_at",
             strip(F.col("asset_code")).alias("asset_code"),
             F.to_date("traded_at").alias("day"),
             (sign * F.col("quantity")).alias("shares"),

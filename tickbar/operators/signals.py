@@ -20,21 +20,27 @@ from tickbar.operators.keyed import BAR_KEY
 
 
 def latest_bars(history: DataFrame) -> DataFrame:
-    """One row per bar key with a close: the most recently created version."""
-    usable = history.where(F.col("close_price").isNotNull() & F.col("market_time").isNotNull())
-    return usable.groupBy(*BAR_KEY).agg(
-        F.max_by("close_price", F.struct("created_at", "close_price")).alias("close_price")
+    """One row per asset code and label with a close above 0: the most recently created version."""
+    usable = history.where("close_price > 0 and market_time is not null and asset_code is not null")
+    version = F.max(F.struct("created_at", "close_price", "open_price", "asset_type")).alias("v")
+    return usable.groupBy("asset_code", "market_time").agg(version).select(
+        "v.asset_type", "asset_code", "market_time", "v.open_price", "v.close_price"
     )
 
 
 def band_signals(history: DataFrame, window: int = 20, width: float = 2.0) -> DataFrame:
     """Middle, upper and lower bands per bar and the crossing signal."""
-    bars = latest_bars(history)
-    by_asset = Window.partitionBy("asset_type", "asset_code").orderBy("market_time")
+    return signalled_bars(latest_bars(history), window, width).drop("open_price")
+
+
+def signalled_bars(bars: DataFrame, window: int = 20, width: float = 2.0) -> DataFrame:
+    """``band_signals`` of ``latest_bars``, with the bars' opening prices."""
+    by_asset = Window.partitionBy("asset_code").orderBy("market_time")
     frame = by_asset.rowsBetween(-(window - 1), 0)
     close = F.col("close_price")
     banded = bars.select(
         *BAR_KEY,
+        "open_price",
         "close_price",
         F.count(close).over(frame).alias("_n"),
         F.avg(close).over(frame).alias("_mid"),
@@ -43,6 +49,7 @@ def band_signals(history: DataFrame, window: int = 20, width: float = 2.0) -> Da
     full = F.col("_n") == window
     banded = banded.select(
         *BAR_KEY,
+        "open_price",
         "close_price",
         F.when(full, F.col("_mid")).alias("middle_band"),
         F.when(full, F.col("_mid") + width * F.col("_sd")).alias("upper_band"),
