@@ -119,9 +119,10 @@ def mix_sources(
     wanted = shards.agg(F.sum("share")).first()[0] or 0
     quotas = apportion(shares=shards.drop("shard_size"), blocks=round(wanted / BLOCK_WORDS)).drop("share")
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
-    placed = rows.withColumn(
+    placed = rows.where("size > 0").withColumn(
         "start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     ).withColumn("shard_size", F.sum("size").over(Window.partitionBy("source", "shard")))
+    # A shard is bounded by its words, so texts without any, which take nothing, stay out of it.
     words_due = F.least(F.coalesce("quota", F.lit(0)) * BLOCK_WORDS, F.col("shard_size") * most)
     rounds = F.expr("if(shard_size > 0, due div shard_size, 0)")
     return (
@@ -133,6 +134,7 @@ def mix_sources(
             (F.col("rounds") * F.col("size")
              + F.greatest(F.lit(0), F.least("size", F.expr("due - rounds * shard_size - start")))).alias("taken"),
         )
+        .unionByName(rows.where("size = 0").select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken")))
     )
 
 
