@@ -144,6 +144,49 @@ def test_personal_data(spark):
     assert got[2].spans == got[3].spans == "" and got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_base_spans_equal_plain_patterns(spark):
+    # Made-up texts of digits, signs and letters, in which most of what looks like personal data is broken.
+    draw = random.Random(11)
+    parts = ["+49 ", "4111 1111 1111 1111", "10.0.0.7", "300.1.2.3", "a@b.cd", "é@x", "-", " ", ".", "(0)", "12", "7", "@", "x.y", "\n", ";"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(400)]
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (c > "4") for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: max(map(int, t.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find_personal_data(df).collect():
+        text, want = texts[row.doc_id], []
+        for n, (kind, (pattern, fits)) in enumerate(kinds.items()):
+            found = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if fits(m.group())]
+            assert row[f"n_{kind}"] == len(found), (kind, text)
+            want += found
+        assert row.base_sha256 == hashlib.sha256(",".join(w[2] for w in sorted(want)).encode()).hexdigest(), text
+
+
+def test_reliability_of_labelers_is_recovered():
+    draw = random.Random(3)
+    right = [(0.05, 0.9), (0.2, 0.8), (0.1, 0.6)]
+    votes = Counter()
+    for _ in range(20_000):
+        personal = draw.random() < 0.3
+        votes[tuple(None if draw.random() < 0.2 else int(draw.random() < r[personal]) for r in right)] += 1
+    belief, share = personal_data.estimate_labels(votes)
+    assert all(abs(a - b) < 0.05 for got, want in zip(share, right) for a, b in zip(got, want))
+    assert belief[1, 1, 1] > 0.95 and belief[0, 0, 0] < 0.05
+
+
+def test_card_beside_another_number_is_added(spark):
+    # Made-up numbers: the first of each pair is no card.
+    cards = ["4111111111111111", "5500005555555559", "4012888888881881"]
+    texts = [f"x 9807915762804491 {c} y" for c in cards * 10]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.n_card == 0 and "card:19:35" in r.spans.split(",") for r in rows)
+
+
 def test_long_credentials_are_covered_whole(spark):
     # A made-up key.
     text = "password = " + "aB3x" * 100
@@ -225,6 +268,12 @@ def test_vocabulary_counts_words_seen_once(spark):
     assert len(perplexity.fit_model(docs)[0].vocabulary) == 3
 
 
+def test_texts_without_words_take_nothing(spark):
+    df = spark.createDataFrame([(i, None if i % 2 else " ", "a") for i in range(50)] + [(99, "w " * 30, "a")], DOCS.rsplit(",", 2)[0].replace("lang string, ", ""))
+    got = {r.doc_id: (r.size, r.taken) for r in mixing.mix_sources(df).collect()}
+    assert len(got) == 51 and all(v == (0, 0) for k, v in got.items() if k != 99) and got[99][0] == 30
+
+
 def test_url_filters(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     events = [("bad.example", day(3), "add"), ("bad.example", day(5), "remove"), ("bad.example", day(3), "add"), (None, day(1), "add")]
