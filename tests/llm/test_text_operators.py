@@ -78,6 +78,31 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(r.doc_id or 0 for r in got) == [0, 0, 1, 2, 3, 3]
 
 
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch):
+    """Twice the pages make about twice the comparisons, and no link is lost."""
+    compared, verified = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+
+    def pages(count):
+        """Made-up pages: a text on all of them, one on 20 pages, and words of their own; every tenth is a near copy."""
+        rows = []
+        for i in range(count):
+            own = [f"own{i - (i % 10 == 9)}x{k}" for k in range(14)] + [f"page{i}"]
+            rows.append(" ".join([f"site{k}" for k in range(60)] + [f"part{i // 20}x{k}" for k in range(30)] + own))
+        return rows
+
+    def run(texts):
+        compared.clear()
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+        return {r.doc_id: r.component_id for r in ngram_join.similarity_components(docs).collect()}, sum(compared)
+
+    groups, pairs = run(pages(400))
+    assert groups == {i: i - (i % 10 == 9) for i in range(400)}
+    groups, twice = run(pages(800))
+    assert groups == {i: i - (i % 10 == 9) for i in range(800)}
+    assert twice < 2.5 * pairs and twice < 20 * 800
+
+
 def test_similar_sets_share_an_index_entry():
     draw = np.random.default_rng(4)
     for n in list(range(1, 45)) * 20:
@@ -88,6 +113,8 @@ def test_similar_sets_share_an_index_entry():
             every = np.union1d(x, y)
             frequent = every[draw.random(len(every)) < draw.choice([0.5, 0.9, 1.0])]
             assert len(np.intersect1d(*(ngram_join.index_entries(s, frequent)[0] for s in (x, y))))
+            logs = (frequent % np.uint64(20)).astype(np.int8)
+            assert len(np.intersect1d(*(ngram_join.rarest_entries(s, frequent, logs)[0] for s in (x, y))))
 
 
 def test_bitmaps_never_differ_more_than_their_sets():

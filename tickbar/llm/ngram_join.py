@@ -15,6 +15,9 @@ shingles is at least 0.8.  The join is exact and never compares all pairs:
    before it, and the intersection must reach 4/9 of the sum of both sizes.
    Members of a group that is already connected need no further comparison;
    the others meet every document of the entry that is not yet connected.
+   Where they are many, as on pages made from one template, all documents of
+   the entry are indexed anew by their least common shingles, which leaves
+   aside what the template repeats, and compared in the same way.
 4. The remaining pairs are compared by small bitmaps of their sets.  A bitmap
    holds the parity of the shingles that fall on each bit, so two bitmaps
    differ in no more bits than the sets differ in shingles.
@@ -25,10 +28,11 @@ Documents with equal sets are joined as one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +46,8 @@ FREQUENT_SLOTS = 1 << 19
 FREQUENT_FROM = 16
 #: Sets smaller than this index frequent shingles one by one; those near it, as pairs too.
 SMALL_SET = 16
+#: Documents outside the main group of an index entry that may meet all others of it, at most.
+CROWD = 16
 #: Rows of a table that may be broadcast, at most (8 to 40 bytes each).
 BROADCAST_ROWS = 500_000
 
@@ -72,8 +78,8 @@ def _repeated_shingles(width: int):
     return run
 
 
-def frequent_shingles(docs: DataFrame, width: int = 5) -> np.ndarray:
-    """Sorted hashes of the shingles that take the largest shares of ``docs``.
+def frequent_shingles(docs: DataFrame, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the shingles that take the largest shares of ``docs``, and the logarithms of their counts.
 
     All texts are counted.  A shingle counts as frequent from 16 occurrences
     or from one in 2**19 of all repeated ones, whichever is more, so the
@@ -88,8 +94,10 @@ def frequent_shingles(docs: DataFrame, width: int = 5) -> np.ndarray:
         "shingle-counts",
     )
     total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") > total // FREQUENT_SLOTS).select("shingle").toArrow()
-    return np.sort(rows.column(0).to_numpy().view(np.uint64))
+    rows = counts.where(F.col("n") > total // FREQUENT_SLOTS).select("shingle", F.log2("n").cast("tinyint")).toArrow()
+    hashes = rows.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], rows.column(1).to_numpy()[order]
 
 
 def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +138,16 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
     return np.concatenate(entries), np.concatenate(places)
 
 
+def rarest_entries(shingles: np.ndarray, frequent: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n // 5 + 1 least common shingles of one sorted set, and how many stand before each of them."""
+    log = np.zeros(len(shingles), np.int8)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+        log = np.where(frequent[at] == shingles, logs[at], log)
+    first = np.argsort(log, kind="stable")[: len(shingles) // 5 + 1]
+    return shingles[first], np.arange(len(first))
+
+
 def parity_bits(shingles: np.ndarray) -> bytes:
     """Parity of the shingles on each bit of a bitmap, two to four bits a shingle."""
     size = 1 << max(6, (2 * len(shingles) - 1).bit_length())
@@ -143,11 +161,14 @@ def differing_bits(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
 
 
-def _indexed(width: int, frequent):
-    """Per document: set size, a key of the set, its entries and its bitmap."""
+INDEX = "doc_id long, n long, key1 long, key2 long, entries array<long>, places array<int>, bits binary"
+
+
+def _indexed(width: int, frequent: Broadcast, entries_of: Callable):
+    """Per document: set size, a key of the set, its entries by ``entries_of`` and its bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = frequent.value
+        table = frequent.value
         for batch in batches:
             ids = batch.column(0)
             for first, data, offsets in slices(batch.column(1)):
@@ -155,7 +176,7 @@ def _indexed(width: int, frequent):
                 sizes, keys, entries, places, bits = [], [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     own = np.unique(hashes[a:b])
-                    found, before = index_entries(own, often) if len(own) else (own, own)
+                    found, before = entries_of(own, *table) if len(own) else (own, own)
                     sizes.append(len(own))
                     keys.append((int(own.sum()), int(mix(own).sum())))
                     entries.append(found)
@@ -241,67 +262,93 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
-    """Groups of documents that links of similar texts connect.
-
-    ``docs`` needs ``doc_id`` (unique) and ``text``.  Returns one row per
-    document: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
-    (smallest doc_id that links reach, itself included), ``n_verified_links``
-    (links of its set that were verified to connect the group; not all of its
-    similar texts, as a group needs no comparison of all its pairs).  Null and
-    empty texts have no shingles and no links.  Rows with a null ``doc_id``
-    keep null components.  Texts of under ``width`` words count as one
-    shingle.  Sets are compared by 64-bit hashes.
-    """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, width))
-    rows = saved(
-        docs.mapInArrow(
-            _indexed(width, frequent),
-            "doc_id long, n long, key1 long, key2 long, entries array<long>, places array<int>, bits binary",
-        ),
-        "shingle-index",
-    )
-    owners = rows.where("n > 0 and doc_id is not null").groupBy("n", "key1", "key2").agg(F.min("doc_id").alias("node"))
-    members = saved(rows.select("doc_id", "n", "key1", "key2").join(owners, ["n", "key1", "key2"], "left"), "members")
-
-    copies = _small(saved(members.where("doc_id <> node").select("doc_id"), "copies"))
+def _shared_entries(index: DataFrame) -> DataFrame:
+    """``entry``, ``node``, ``n``, ``rest`` of the entries that several sets have, and the entry's ``size``."""
     entry = (
-        rows.join(copies, "doc_id", "left_anti").where("n > 0 and doc_id is not null")
-        .select(F.col("doc_id").alias("node"), F.col("n").cast("int").alias("n"), F.inline(F.arrays_zip("entries", "places")))
+        index.select(F.col("doc_id").alias("node"), F.col("n").cast("int").alias("n"), F.inline(F.arrays_zip("entries", "places")))
         .select(F.col("entries").alias("entry"), "node", "n", (F.col("n") - F.col("places")).alias("rest"))
     )
     shared = entry.groupBy("entry").count().where("count > 1").select("entry", F.col("count").alias("size"))
-    entry = saved(entry.join(shared, "entry"), "shared-entries")
+    return saved(entry.join(shared, "entry"), "shared-entries")
 
+
+def _grouped(entry: DataFrame, links: DataFrame) -> DataFrame:
+    """``entry`` with the groups of its node and its hub: ``component`` and ``main``."""
+    known = _small(saved(connected_components(links), "components"))
+    return (
+        entry.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        .join(known.toDF("hub", "main"), "hub", "left").withColumn("main", F.coalesce("main", "hub"))
+    )
+
+
+def _links_within(
+    entry: DataFrame, links: DataFrame | None, compare: Callable[[DataFrame], DataFrame], crowd: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """``links`` and those that connect the similar members of each entry.
+
+    With ``crowd``, entries with more members than that outside their hub's
+    group are left open, and the second result names all members of these.
+    """
     # First each member with the one that has the fewest shingles of its own.
     hub = entry.groupBy("entry").agg(F.min(F.struct(F.expr("-rest / n").alias("own"), "node", "n", "rest")).alias("hub"))
     entry = saved(entry.join(hub.select("entry", "hub.node", "hub.n", "hub.rest").toDF("entry", "hub", "hub_n", "hub_rest"), "entry"), "entries")
+    apart = entry if links is None else _grouped(entry, links).where("component <> main")
     first = saved(
-        entry.where("node <> hub and 4 * (n + hub_n) <= 9 * least(rest, hub_rest)")
+        apart.where("node <> hub and 4 * (n + hub_n) <= 9 * least(rest, hub_rest)")
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
         "first-pairs",
     )
-    links = saved(_verified(first, rows, docs, width), "first-links")
+    found = compare(first)
+    links = saved(found if links is None else links.union(found), "first-links")
 
     # Then those that are not in that one's group with all others of the entry.
-    known = _small(saved(connected_components(links), "components"))
     # An entry of two documents has no other pair than the one already compared.
-    placed = (
-        entry.where("size > 2").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        .join(known.toDF("hub", "main"), "hub", "left").withColumn("main", F.coalesce("main", "hub"))
-        .select("entry", "node", "n", "rest", "component", "main")
-    )
-    strays = _small(saved(placed.where("component <> main"), "strays"))
+    placed = _grouped(entry.where("size > 2"), links).select("entry", "node", "n", "rest", "component", "main")
+    strays = saved(placed.where("component <> main"), "strays")
+    crowded = None
+    if crowd is not None:
+        full = _small(saved(strays.groupBy("entry").count().where(F.col("count") > crowd).select("entry"), "crowded-entries"))
+        crowded = saved(entry.join(full, "entry", "left_semi").select("node").distinct(), "crowded")
+        strays = strays.join(full, "entry", "left_anti")
     second = saved(
-        placed.alias("y").join(strays.alias("x"), "entry")
+        placed.alias("y").join(_small(strays).alias("x"), "entry")
         .where("x.component <> y.component and 4 * (x.n + y.n) <= 9 * least(x.rest, y.rest)")
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti"),
         "second-pairs",
     )
-    links = saved(links.union(_verified(second, rows, docs, width)), "links-of-texts")
+    return saved(links.union(compare(second)), "links-of-texts"), crowded
+
+
+def similarity_components(docs: DataFrame, width: int = 5) -> DataFrame:
+    """Groups of documents that links of similar texts connect.
+
+    ``docs`` needs ``doc_id`` (unique) and ``text``.  Returns one row per
+    document: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
+    (smallest doc_id that links reach, itself included), ``n_verified_links``
+    (links of its set that were verified to connect the group; not all of its
+    similar texts, as a group needs no comparison of all its pairs).  Null and
+    empty texts have no shingles and no links.  Rows with a null ``doc_id``
+    keep null components.  Texts of under ``width`` words count as one
+    shingle.  Sets are compared by 64-bit hashes.
+    """
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")
+    hashes, logs = frequent_shingles(docs, width)
+    frequent = spark.sparkContext.broadcast((hashes,))
+    rows = saved(docs.mapInArrow(_indexed(width, frequent, index_entries), INDEX), "shingle-index")
+    owners = rows.where("n > 0 and doc_id is not null").groupBy("n", "key1", "key2").agg(F.min("doc_id").alias("node"))
+    members = saved(rows.select("doc_id", "n", "key1", "key2").join(owners, ["n", "key1", "key2"], "left"), "members")
+
+    copies = _small(saved(members.where("doc_id <> node").select("doc_id"), "copies"))
+    compare = lambda pairs: _verified(pairs, rows, docs, width)
+    different = rows.join(copies, "doc_id", "left_anti").where("n > 0 and doc_id is not null")
+    links, crowded = _links_within(_shared_entries(different), None, compare, CROWD)
+    if not crowded.isEmpty():
+        again = docs.join(_small(crowded), F.col("doc_id") == F.col("node"), "left_semi")
+        ranked = spark.sparkContext.broadcast((hashes, logs))
+        index = again.mapInArrow(_indexed(width, ranked, rarest_entries), INDEX)
+        links, _ = _links_within(_shared_entries(saved(index, "rarest-shingles")), links, compare)
     groups = connected_components(links)
     degree = (
         links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_verified_links"))
