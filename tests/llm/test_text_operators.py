@@ -309,3 +309,32 @@ def test_url_filters(spark):
     lists = spark.createDataFrame(events, "name string, at timestamp_ntz, action string")
     got = url_filters.judge_captures(captures, lists).collect()
     assert len(got) == 16 and {(r.page_id, r.fetched_at.day) for r in got if r.blocked} == {(0, 3), (0, 4)}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 200_000])
+def test_url_filters_against_replayed_lists(spark, monkeypatch, broadcast_rows):
+    """Each capture against the list as its events leave it at that time; small and large lists take different joins."""
+    monkeypatch.setattr(url_filters, "BROADCAST_ROWS", broadcast_rows)
+    draw = random.Random(8)
+    names = ["com", "a.com", "b.com", "x.a.com", "y.x.a.com", "org", "a.org"]
+    day = lambda: dt.datetime(2025, 1, draw.randint(1, 12))
+    events = [(draw.choice(names[1:]), day(), draw.choice(["add", "add", "remove"])) for _ in range(40)]
+    captures = [(i, "http://" + draw.choice(["", "www.", "z."]) + draw.choice(names) + "/p", day()) for i in range(300)]
+
+    def entry(url, at):
+        labels = url[7:-2].split(".")
+        for i in range(len(labels)):
+            name, since = ".".join(labels[i:]), None
+            for moment in sorted({t for n, t, _ in events if n == name and t <= at}):
+                removed = any(e == (name, moment, "remove") for e in events)
+                since = None if removed else since or moment
+            if since:
+                return True, name, since
+        return False, None, None
+
+    got = url_filters.judge_captures(
+        spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp_ntz"),
+        spark.createDataFrame(events, "name string, at timestamp_ntz, action string"),
+    ).collect()
+    assert {r.page_id: (r.blocked, r.entry, r.listed_at) for r in got} == {i: entry(u, t) for i, u, t in captures}
+    assert len(got) == 300 and 0 < sum(r.blocked for r in got) < 300

@@ -4,7 +4,8 @@ A list changes: names are added and removed on known dates.  Consecutive
 entries of one name become validity intervals, and each capture joins the
 entries of its host and of the host's parent domains that were active when it
 was fetched.  All work is DataFrame joins on the exact name, so it does not
-depend on the number of list entries.
+depend on the number of list entries.  Names that very many captures share,
+such as ``com``, leave before a large list is joined unless it has them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickbar.llm.joins import HOT_KEYS
+from tickbar.llm.tables import saved
+
 #: Intervals that may be broadcast, at most (about 100 bytes each).
 BROADCAST_ROWS = 200_000
 
@@ -45,6 +49,14 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     )
 
 
+def _without_idle_names(names: DataFrame, intervals: DataFrame) -> DataFrame:
+    """``names`` without those that take over one in 2**16 of its rows and are not listed: 2**16 names at most."""
+    counts = saved(names.groupBy("name").count(), "names")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    idle = counts.where(F.col("count") > total // HOT_KEYS).join(intervals, "name", "left_anti").select("name")
+    return names.join(F.broadcast(idle), "name", "left_anti")
+
+
 def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     """Every row of ``captures(page_id, url, fetched_at)`` with its verdict.
 
@@ -55,16 +67,18 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     time are not blocked.  Repeated captures are each judged.
     """
     intervals = validity_intervals(events)
-    if intervals.count() <= BROADCAST_ROWS:
-        intervals = F.broadcast(intervals)
     labels = F.split("host", r"\.")
     domains = F.expr("transform(sequence(1, size(labels)), i -> array_join(slice(labels, i, size(labels)), '.'))")
     rows = captures.select("page_id", host_of(F.col("url")).alias("host"), "fetched_at")
     # Captures of one host and time share a verdict, so a hot host is judged once per time.
     asked = rows.where("host <> '' and fetched_at is not null").select("host", "fetched_at").distinct()
+    names = asked.withColumn("labels", labels).select("host", "fetched_at", F.explode(domains).alias("name"))
+    if intervals.count() <= BROADCAST_ROWS:
+        intervals = F.broadcast(intervals)
+    else:
+        names = _without_idle_names(names, intervals)
     active = (
-        asked.withColumn("labels", labels).select("host", "fetched_at", F.explode(domains).alias("name"))
-        .join(intervals, "name")
+        names.join(intervals, "name")
         .where("fetched_at >= listed_at and (removed_at is null or fetched_at < removed_at)")
         .groupBy("host", "fetched_at")
         .agg(F.max(F.struct(F.length("name").alias("n"), F.col("name"), "listed_at")).alias("entry"))
