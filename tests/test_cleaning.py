@@ -95,3 +95,21 @@ def test_entity_ids(spark):
     assert got[""] == (False, None, None)
     assert got[None] == (False, None, None)
     assert got["a:b\\c"] == (True, "a:b\\c_exchange_asset", "a_b_c_exchange_asset")
+
+
+def test_compact_times_that_are_no_real_date_time_are_bad(spark):
+    # Made-up times, some of them deliberately impossible.
+    good = {
+        "20240229235959": dt.datetime(2024, 2, 29, 23, 59, 59),
+        " 20240102090100\n": dt.datetime(2024, 1, 2, 9, 1),
+        "20240102090100.5+09\nx": dt.datetime(2024, 1, 2, 9, 1),
+    }
+    bad = ["20230229000000", "00000101000000", "20240102240000", "20240102096000", "20240102090060", "20241301000000"]
+    none = ["2024010209010", "2024-01-02 09:01:00", "", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad, *none]], "t string")
+    got = {r["t"]: (r["_ct_timed"], r["_ct_bad"], r["_ct_time"]) for r in parse_compact_time(rows, "t").collect()}
+    assert got == {
+        **{t: (True, False, time) for t, time in good.items()},
+        **{t: (True, True, None) for t in bad},
+        **{t: (False, False, None) for t in none},
+    }

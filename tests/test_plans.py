@@ -26,6 +26,12 @@ def test_response_analysis_needs_no_shuffle_until_attempts_are_chosen(spark, dat
     assert chosen.count("Exchange hashpartitioning") == 1, chosen
 
 
+def test_a_filter_on_the_quote_time_does_not_repeat_its_parse(spark, data_dir):
+    quotes = spark.read.parquet(f"{data_dir}/sf0.01/minute_quotes.parquet")
+    plan = plan_text(B.assign_buckets(quotes))
+    assert plan.count("trim(") <= 20, plan
+
+
 def test_calendar_is_broadcast_in_gates(spark, data_dir):
     calendar = read_table(spark, f"{data_dir}/sf0.01", "market_calendar")
     slots = spark.createDataFrame([(1, dt.datetime(2026, 3, 3, 9, 0))], "run_id bigint, slot timestamp_ntz")

@@ -119,49 +119,19 @@ def iso_time(text: Column, zone: str = "+09:00") -> Column:
     return F.when(real, F.when(text.rlike(_ISO_OFFSET), moved).otherwise(wall))
 
 
-def compact_time_parts(text: Column) -> Column:
-    """First stage of reading ``yyyyMMddHHmmss``: the numeric parts of trimmed text.
+def compact_time(text: Column) -> dict[str, Column]:
+    """``timed``, ``bad`` (digits that are no real date-time) and ``time`` of trimmed ``yyyyMMddHHmmss`` text.
 
-    ``text`` should be an already trimmed column or struct field, so that each
-    stage refers to the previous one instead of repeating it.
+    The digits are spelled as a standard date-time and cast once.  A filter on
+    the time is pushed below the step that reads it, so the expression must
+    stay as small as this.
     """
-    head = F.substring(text, 1, 14)
-    timed = (F.length(head) == 14) & (F.translate(head, "0123456789", "") == F.lit(""))
-
-    def part(pos: int, length: int) -> Column:
-        return F.when(timed, F.substring(text, pos, length).cast("int"))
-
-    return F.struct(
-        timed.alias("timed"),
-        part(1, 4).alias("y"),
-        part(5, 2).alias("mo"),
-        part(7, 2).alias("d"),
-        part(9, 2).alias("h"),
-        part(11, 2).alias("mi"),
-        part(13, 2).alias("s"),
-    )
-
-
-def compact_time_value(parts: Column) -> dict[str, Column]:
-    """Second stage: ``timed``, ``bad`` (digits that are no real date-time) and ``time``.
-
-    Validation is arithmetic, so no parser, zone or ANSI error is involved.
-    """
-    y, mo, d = parts["y"], parts["mo"], parts["d"]
-    h, mi, s = parts["h"], parts["mi"], parts["s"]
-    timed = parts["timed"]
-    valid = (
-        timed
-        & (y >= 1)
-        & mo.between(1, 12)
-        & (d >= 1)
-        & (d <= days_in_month(y, mo))
-        & (h <= 23)
-        & (mi <= 59)
-        & (s <= 59)
-    )
-    value = F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-    return {"timed": timed, "bad": timed & ~valid, "time": value}
+    timed = text.rlike("^[0-9]{14}")
+    marks = ("", "-", "-", " ", ":", ":")
+    starts = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
+    pieces = [c for mark, (pos, length) in zip(marks, starts) for c in (F.lit(mark), F.substring(text, pos, length))]
+    time = F.when(timed & ~text.startswith("0000"), F.concat(*pieces[1:]).try_cast("timestamp_ntz"))
+    return {"timed": timed, "bad": timed & time.isNull(), "time": time}
 
 
 def parse_compact_time(df, column: str, prefix: str = "_ct"):
@@ -173,11 +143,10 @@ def parse_compact_time(df, column: str, prefix: str = "_ct"):
     from tickbar.functions.text import strip
 
     staged = df.withColumn(f"{prefix}_text", strip(F.coalesce(F.col(column), F.lit(""))))
-    staged = staged.withColumn(f"{prefix}_parts", compact_time_parts(F.col(f"{prefix}_text")))
-    v = compact_time_value(F.col(f"{prefix}_parts"))
+    v = compact_time(F.col(f"{prefix}_text"))
     return (
         staged.withColumn(f"{prefix}_timed", v["timed"])
         .withColumn(f"{prefix}_bad", v["bad"])
         .withColumn(f"{prefix}_time", v["time"])
-        .drop(f"{prefix}_text", f"{prefix}_parts")
+        .drop(f"{prefix}_text")
     )

@@ -24,9 +24,8 @@ from tickbar.functions.text import strip
 from tickbar.functions.times import (
     add_minutes,
     bucket_label,
-    compact_time_parts,
+    compact_time,
     epoch_ntz,
-    compact_time_value,
     floor_minute,
     minute_of_day,
     parse_compact_time,
@@ -195,12 +194,12 @@ def analyze_responses(responses: DataFrame, spec: MarketSpec = DEFAULT_SPEC) ->
     def parted(r: Column) -> Column:
         return F.struct(
             r["pos"].alias("pos"),
-            compact_time_parts(r["text"]).alias("parts"),
+            r["text"].alias("text"),
             *[parsed_number_text(r[f"t_{k}"]).alias(f"v_{k}") for k in keys],
         )
 
     def timed(r: Column) -> Column:
-        t = compact_time_value(r["parts"])
+        t = compact_time(r["text"])
         fields = {
             name: F.coalesce(*[finite(r[f"v_{k}"]) for k in aliases]) for name, aliases in FIELD_ALIASES.items()
         }
