@@ -158,3 +158,27 @@ def test_records_keep_their_text(spark):
         found = explode_minutes(rows).collect()[0].record
         found.pop("e")
         assert found == want
+
+
+def test_typed_records_equal_the_members_of_the_parsed_body(spark):
+    from tickbar.functions import json as J
+    from tickbar.sources.landed import minute_list, with_minute_records, with_validation
+
+    # Made-up bodies, many of them deliberately odd.
+    bodies = [
+        '{"output":[7,{"cntr_tm":"a","open":1.50}]}',
+        '{"output":[{"cntr_tm":20240102090100,"open":{"a":1}},null,{"cntr_tm":null},[1],"x",{"close":true}]}',
+        '{"stk_min_pole_chart_qry":[],"output":[{"open":"1","open":"2"}]}',
+        '{"stk_min_pole_chart_qry":{"open":"1"},"output":[{"open":"1"}]}',
+        '{"output":[{"open":"1"}],"stk_min_pole_chart_qry":[[],{"open":"3"}]}',
+        '{"output":[{"OPEN":"1","volume":1e3,"open": -10000000.5,"cntr_tm":20240102090100.0}]}',
+        '{"stk_min_pole_chart_qry":0,"output":"abc"}',
+        ' {"output":[{"open":-0.0},{}]} ',
+    ]
+    rows = spark.createDataFrame([(i, b, None) for i, b in enumerate(bodies)], "id int, body string, error string")
+    fields = ["cntr_tm", "open", "close", "volume"]
+    valid = with_validation(rows)
+    members = valid.select("id", J.object_records(minute_list(F.col("_json"))).alias("r")).collect()
+    typed = with_minute_records(valid, fields).select("id", "records").collect()
+    want = {r["id"]: [(e["pos"], *[e["record"].get(f) for f in fields]) for e in r["r"] or []] for r in members}
+    assert {r["id"]: [(e["pos"], *e["record"]) for e in r["records"]] for r in typed} == want

@@ -4,6 +4,7 @@ import datetime as dt
 
 from tickbar.operators import bars as B
 from tickbar.operators import gates as G
+from tickbar.operators.reports import error_samples
 from tickbar.sources.tables import read_table
 
 
@@ -32,6 +33,12 @@ def test_a_filter_on_the_quote_time_does_not_repeat_its_parse(spark, data_dir):
     assert plan.count("trim(") <= 20, plan
 
 
+def test_error_samples_analyze_each_response_once(spark, data_dir):
+    responses = spark.read.parquet(f"{data_dir}/sf0.01/minute_responses.parquet")
+    plan = plan_text(error_samples(B.chosen_outcomes(responses)))
+    assert plan.count("FileScan") == 1, plan
+
+
 def test_calendar_is_broadcast_in_gates(spark, data_dir):
     calendar = read_table(spark, f"{data_dir}/sf0.01", "market_calendar")
     slots = spark.createDataFrame([(1, dt.datetime(2026, 3, 3, 9, 0))], "run_id bigint, slot timestamp_ntz")

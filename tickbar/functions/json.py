@@ -39,11 +39,11 @@ def kind(v: Column) -> Column:
 
 def text_is_object(text: Column) -> Column:
     """For valid JSON text: true when the value is an object."""
-    return F.substring(F.btrim(text, F.lit(_JSON_SPACE)), 1, 1) == F.lit("{")
+    return F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1) == F.lit("{")
 
 
 def text_is_array(text: Column) -> Column:
-    return F.substring(F.btrim(text, F.lit(_JSON_SPACE)), 1, 1) == F.lit("[")
+    return F.substring(F.ltrim(text, F.lit(_JSON_SPACE)), 1, 1) == F.lit("[")
 
 
 def as_array(v: Column) -> Column:
@@ -95,6 +95,7 @@ def is_zero_like(v: Column) -> Column:
 
 def is_empty_like(v: Column) -> Column:
     """Absent, null, false, 0, "", [] or {}: the values Python treats as falsy."""
+    filled = F.try_variant_get(v, "$[0]", "variant").isNotNull()
     arr = as_array(v)
     obj = as_object(v)
     k = kind(v)
@@ -106,6 +107,7 @@ def is_empty_like(v: Column) -> Column:
     )
     return (
         F.when(v.isNull(), F.lit(True))
+        .when(filled, F.lit(False))
         .when(arr.isNotNull(), F.size(arr) == 0)
         .when(obj.isNotNull(), F.size(obj) == 0)
         .otherwise(scalar_empty)
@@ -128,6 +130,28 @@ def object_records(array_value: Column) -> Column:
     return F.filter(indexed, lambda e: e["record"].isNotNull())
 
 
+def has_bare_fraction(text: Column) -> Column:
+    """True when a member may be an unquoted number with a fraction or exponent.
+
+    ``from_json`` may write such a number as text with an exponent that the JSON
+    text lacks.
+    """
+    return text.rlike(r":[ \t\r\n]*+-?[0-9]++[.eE]")
+
+
+def object_fields(array_value: Column, list_of_fields: Column, fields: list[str]) -> Column:
+    """Like ``object_records``, with only ``fields`` of each object, as a struct of texts.
+
+    ``list_of_fields`` is the same array read by ``from_json`` as an array of
+    such structs, which is much cheaper than a variant's members.  Where it is
+    null, as with an element that is no object, the variant gives the records.
+    """
+    one = f"struct<{', '.join(f'{f}: string' for f in fields)}>"
+    records = F.coalesce(list_of_fields, F.transform(as_array(array_value), lambda x: F.try_variant_get(x, "$", one)))
+    indexed = F.transform(records, lambda x, i: F.struct(i.alias("pos"), x.alias("record")))
+    return F.filter(indexed, lambda e: e["record"].isNotNull())
+
+
 def written_objects(array_value: Column, list_text: Column) -> Column:
     """The JSON-object elements of an array value as the text writes them, with 0-based positions.
 

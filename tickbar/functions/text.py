@@ -22,5 +22,8 @@ def strip(col: Column) -> Column:
 
 
 def blank(col: Column) -> Column:
-    """True when the text is null, empty or only white space."""
-    return col.isNull() | (strip(col) == F.lit(""))
+    """True when the text is null, empty or only white space.
+
+    Trimmed on the left only, which stops at the first other character.
+    """
+    return col.isNull() | (F.ltrim(col, F.lit(WHITESPACE)) == F.lit(""))

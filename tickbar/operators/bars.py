@@ -180,9 +180,8 @@ def analyze_responses(responses: DataFrame, spec: MarketSpec = DEFAULT_SPEC) ->
     minute, latest second) and ``bars``: for each of the slot's trailing labels
     a struct with its status (bar, rejected or missing) and OHLCV values.
     """
-    recs = with_minute_records(with_validation(responses))
-
     keys = sorted({k for aliases in FIELD_ALIASES.values() for k in aliases})
+    recs = with_minute_records(with_validation(responses), ["cntr_tm", *keys])
 
     def texted(r: Column) -> Column:
         return F.struct(

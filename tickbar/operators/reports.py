@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbar.functions.times import hhmm
@@ -46,42 +46,27 @@ def collection_summary(outcomes: DataFrame, slots: DataFrame, spec: MarketSpec =
 
 def error_samples(outcomes: DataFrame, spec: MarketSpec = DEFAULT_SPEC) -> DataFrame:
     """The first few fetch errors, rejected bars and assets with missing labels per slot."""
-    ok = F.col("status") == "ok"
-    timed = outcomes.where(ok & F.col("has_timed"))
-    fetch = outcomes.where(~ok).select(
-        "slot",
-        F.lit("fetch_error").alias("kind"),
-        "asset_code",
-        F.lit(None).cast("timestamp_ntz").alias("label"),
-        F.concat(F.col("asset_code"), F.lit(": "), F.col("error")).alias("text"),
-    )
-    parse = (
-        timed.select("slot", "asset_code", F.explode_outer(F.filter("bars", lambda b: b["status"] == "rejected")).alias("b"))
-            .where(F.col("b").isNotNull())
-        .select(
-            "slot",
-            F.lit("parse_error").alias("kind"),
-            "asset_code",
-            F.col("b.label").alias("label"),
-            F.concat(F.col("asset_code"), F.lit("@"), hhmm(F.col("b.label"))).alias("text"),
-        )
-    )
-    missing_labels = F.filter("bars", lambda b: b["status"] == "missing")
-    missing = timed.where(F.size(missing_labels) > 0).select(
-        "slot",
-        F.lit("missing").alias("kind"),
-        "asset_code",
-        F.lit(None).cast("timestamp_ntz").alias("label"),
+    rejected = F.filter("bars", lambda b: b["status"] == "rejected")
+    missing = F.filter("bars", lambda b: b["status"] == "missing")
+    code = F.col("asset_code")
+
+    def sample(kind: str, text: Column, label: Column | None = None) -> Column:
+        label = F.lit(None).cast("timestamp_ntz") if label is None else label
+        return F.struct(F.lit(kind).alias("kind"), label.alias("label"), text.alias("text"))
+
+    late = F.array_join(F.transform(missing, lambda b: hhmm(b["label"])), ",")
+    # One array per outcome: a union of three selections would analyze every response anew for each.
+    samples = F.when(F.col("status") != "ok", F.array(sample("fetch_error", F.concat(code, F.lit(": "), F.col("error"))))).when(
+        F.col("has_timed"),
         F.concat(
-            F.col("asset_code"),
-            F.lit("="),
-            F.array_join(F.transform(missing_labels, lambda b: hhmm(b["label"])), ","),
-        ).alias("text"),
+            F.transform(rejected, lambda b: sample("parse_error", F.concat(code, F.lit("@"), hhmm(b["label"])), b["label"])),
+            F.when(F.size(missing) > 0, F.array(sample("missing", F.concat(code, F.lit("="), late)))).otherwise(F.array()),
+        ),
     )
     w = Window.partitionBy("slot", "kind").orderBy("asset_code", "label")
     return (
-        fetch.unionByName(parse)
-        .unionByName(missing)
+        outcomes.select("slot", "asset_code", F.inline_outer(samples))
+        .where(F.col("kind").isNotNull())
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= spec.error_samples)
         .select("slot", "kind", "rank", "text")

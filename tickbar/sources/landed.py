@@ -60,16 +60,19 @@ def minute_list(v: Column) -> Column:
     return F.when(~J.is_empty_like(first), first).when(~J.is_empty_like(second), second)
 
 
-def minute_list_text(v: Column, body: Column) -> Column:
-    """The list that ``minute_list`` chooses, as the body writes it."""
-    texts = F.from_json(body, ", ".join(f"{k} string" for k in MINUTE_LIST_KEYS))
-    first, second = (J.member(v, k) for k in MINUTE_LIST_KEYS)
-    return F.when(~J.is_empty_like(first), texts[MINUTE_LIST_KEYS[0]]).when(~J.is_empty_like(second), texts[MINUTE_LIST_KEYS[1]])
+def minute_list_text(v: Column, body: Column, kind: str = "string") -> Column:
+    """The list that ``minute_list`` chooses, as the body writes it or read as the type ``kind``."""
+    first, second = (F.from_json(body, f"{k} {kind}")[k] for k in MINUTE_LIST_KEYS)
+    has_first, has_second = (~J.is_empty_like(J.member(v, k)) for k in MINUTE_LIST_KEYS)
+    return F.when(has_first, first).when(has_second, second)
 
 
-def with_minute_records(validated: DataFrame) -> DataFrame:
-    """Add ``records``: the object records of each usable response (else empty)."""
-    recs = F.when(F.col("ok"), J.object_records(minute_list(F.col("_json"))))
+def with_minute_records(validated: DataFrame, fields: list[str]) -> DataFrame:
+    """Add ``records``: ``fields`` of the object records of each usable response (else empty)."""
+    v = F.col("_json")
+    structs = minute_list_text(v, F.col("body"), f"array<struct<{', '.join(f'{f}: string' for f in fields)}>>")
+    structs = F.when(~J.has_bare_fraction(F.col("body")), structs)
+    recs = F.when(F.col("ok"), J.object_fields(minute_list(v), structs, fields))
     return validated.withColumn("records", F.coalesce(recs, F.array()))
 
 
