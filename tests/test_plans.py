@@ -6,6 +6,7 @@ from tickbar.operators import bars as B
 from tickbar.operators import gates as G
 from tickbar.operators.reports import error_samples
 from tickbar.sources.tables import read_table
+from tickbar.streaming.bars import bar_updates
 
 
 def plan_text(df) -> str:
@@ -33,6 +34,12 @@ def test_a_filter_on_the_quote_time_does_not_repeat_its_parse(spark, data_dir):
     assert plan.count("trim(") <= 20, plan
 
 
+def test_streamed_bars_do_not_repeat_the_parse_of_the_quote_time(spark, data_dir):
+    quotes = spark.read.parquet(f"{data_dir}/sf0.01/minute_quotes.parquet")
+    plan = plan_text(bar_updates(quotes))
+    assert plan.count("trim(") <= 40, plan.count("trim(")
+
+
 def test_error_samples_analyze_each_response_once(spark, data_dir):
     responses = spark.read.parquet(f"{data_dir}/sf0.01/minute_responses.parquet")
     plan = plan_text(error_samples(B.chosen_outcomes(responses)))

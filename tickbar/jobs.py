@@ -36,7 +36,7 @@ from tickbar.plans import dimensions as PD
 from tickbar.plans import history as PH
 from tickbar.plans import repair as PR
 from tickbar.plans import warehouse as PW
-from tickbar.session import run_folder
+from tickbar.session import run_folder, spread_partitions
 from tickbar.sources import entities as E
 from tickbar.sources import landed as L
 from tickbar.sources import lake
@@ -130,7 +130,7 @@ def stream_bars(spark: SparkSession, root: str, allowance_minutes: int = 35) ->
     q = SB.start_bar_stream(
         spark, stream_path(root, "minute_quotes"), quotes.schema,
         f"{work}/changelog", f"{work}/checkpoint", allowance_minutes,
-        spread_partitions=spark.sparkContext.defaultParallelism,
+        spread_partitions=spread_partitions(spark),
     )
     q.awaitTermination()
     return SB.final_bars(spark, f"{work}/changelog", feed_ended=True)

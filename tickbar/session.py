@@ -54,5 +54,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     spreads the rows first.  Unset, as it should be for tables of many files,
     every table keeps its own splits.
     """
-    wanted = df.sparkSession.conf.get(SPREAD_SETTING, None)
-    return df.repartition(int(wanted)) if wanted and not df.isStreaming else df
+    wanted = spread_partitions(df.sparkSession)
+    return df.repartition(wanted) if wanted and not df.isStreaming else df
+
+
+def spread_partitions(spark: SparkSession) -> int | None:
+    """The partitions that the session asks for, if any."""
+    wanted = spark.conf.get(SPREAD_SETTING, None)
+    return int(wanted) if wanted else None
