@@ -88,3 +88,22 @@ def test_symbols_and_lines(spark):
 
 def test_no_rows(spark):
     assert perplexity.judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_memory_of_counting():
+    """A task counts three million words without holding a row for each."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    text = " ".join(f"w{i % 5000}" for i in range(150_000))
+    batches = [pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["lang", "text"])] * 20
+    tracemalloc.start()
+    try:
+        found = list(perplexity._counted(perplexity.word_keys)(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(len(b) for b in found) == 5000
+    assert {n for b in found for n in b.column(2).to_pylist()} == {600}
+    assert peak < 100 << 20

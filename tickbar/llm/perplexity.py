@@ -30,38 +30,49 @@ BAND = 6.0
 MIN_WORDS = 50
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
-_CHUNK = 3_000_000
+#: Keys that a counting task holds, about, and rows of the batches it hands on.
+_CHUNK = 1_000_000
+_BATCH = 1 << 16
+
+
+def _merged(keys: np.ndarray, langs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, with its language and the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
+    return keys[first], langs[order[first]], np.add.reduceat(n[order], first) if len(keys) else n
 
 
 def _counted(keys_of):
-    """A task that counts the keys of its texts, with their language, in tables of bounded size."""
+    """A task that counts the keys of its texts, with their language, in tables of bounded size.
+
+    Every slice of texts is counted before it is held, so a task never holds a
+    row per word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def merged():
-            keys, langs, n = (np.concatenate(column) for column in zip(*held))
-            once, at, which = np.unique(keys, return_index=True, return_inverse=True)
-            return once, langs[at], np.bincount(which, n, len(once)).astype(np.int64)
-
         def rows(keys, langs, n):
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (langs, keys, n)], ["lang", "key", "n"])
+            for k in range(0, len(keys), _BATCH):
+                part = [pa.array(x[k : k + _BATCH].view(np.int64)) for x in (langs, keys, n)]
+                yield pa.RecordBatch.from_arrays(part, ["lang", "key", "n"])
 
         for batch in batches:
             for first, data, offsets in slices(batch.column(1)):
                 words = Words(data, offsets)
                 langs = batch.column(0).slice(first, len(offsets) - 1).to_numpy()
                 keys = keys_of(words, langs)
-                held.append((keys, np.repeat(langs, words.counts), np.ones(len(keys), np.int64)))
-                size += len(keys)
+                held.append(_merged(keys, np.repeat(langs, words.counts), np.ones(len(keys), np.int64)))
+                size += len(held[-1][0])
                 if size > _CHUNK:
-                    held = [merged()]
+                    held = [_merged(*(np.concatenate(column) for column in zip(*held)))]
                     size = len(held[0][0])
                     if size > _CHUNK // 2:
-                        yield rows(*held[0])
+                        yield from rows(*held[0])
                         held, size = [], 0
         if held:
-            yield rows(*merged())
+            yield from rows(*_merged(*(np.concatenate(column) for column in zip(*held))))
 
     return run
 
