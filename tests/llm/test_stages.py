@@ -88,3 +88,12 @@ def test_pieces_of_long_words():
     begin = time.process_time()
     count_pieces(np.resize(data, 1_000_000), np.array([0]), np.array([1_000_000]), automaton)
     assert time.process_time() - begin < 5
+
+
+def test_shards_shuffle_texts_once(spark, docs):
+    """Whole rows are dealt out by id and text one time, and each gets a place of its own."""
+    sharded = sharding.sharded_documents(docs.union(docs), shards=3)
+    plan = sharded._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "doc_id" in line]) == 1
+    places = [(r.shard, r.slot) for r in sharded.select("shard", "slot").collect()]
+    assert len(set(places)) == len(places) == 2 * docs.count()

@@ -86,15 +86,22 @@ def sharded_documents(docs: DataFrame, shards: int = 24, seed: int = 11) -> Data
     Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    number = F.row_number().over(Window.partitionBy("doc_id", "text_crc32").orderBy("size"))
-    places = shard_documents(docs, shards, seed).withColumn("copy", number)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    copies = Window.partitionBy("doc_id", F.crc32(text)).orderBy(F.octet_length(text))
     rows = docs.select(
-        F.struct(*docs.columns).alias("row"), "doc_id", F.crc32(text).alias("text_crc32"), F.row_number().over(copies).alias("copy")
+        "doc_id", F.crc32(text).alias("text_crc32"), (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.struct(*docs.columns).alias("row"), F.lit(None).cast("struct<shard:int,slot:long>").alias("place"),
     )
-    same = F.expr("d.doc_id <=> p.doc_id and d.text_crc32 = p.text_crc32 and d.copy = p.copy")
-    return rows.alias("d").join(places.alias("p"), same).select("row.*", "shard", "slot")
+    places = shard_documents(docs, shards, seed).select(
+        "doc_id", "text_crc32", "size", F.lit(None).cast(rows.schema["row"].dataType).alias("row"),
+        F.struct("shard", "slot").alias("place"),
+    )
+    # Rows and places meet in one shuffle by id and text, which serves both windows:
+    # the n-th row of a text gets its n-th place.
+    key = ["doc_id", "text_crc32"]
+    number = F.row_number().over(Window.partitionBy(*key, F.col("row").isNull()).orderBy("size"))
+    place = F.max("place").over(Window.partitionBy(*key, "copy"))
+    both = rows.union(places).repartition(*key).withColumn("copy", number).withColumn("place", place)
+    return both.where("row is not null").select("row.*", "place.shard", "place.slot")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
